@@ -167,3 +167,24 @@ NAME_PREFIX_LOOKUP_SQL = with_ctes(LINE_STATS, NAMES) + f"""
 SELECT n.id, n.name, k.connections
 FROM names n LEFT JOIN keyed k ON k.key = n.id
 WHERE starts_with(lower(n.name), lower('{NAME_SEARCH_TERM}'))"""
+
+
+REPORT_SETTINGS = ("none", "report", "run-1", "DEMO")
+
+
+def report_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best named total (connections desc, then name, nulls last) and job settings
+    wrapped into one row holding a one-element ``outputdata`` array."""
+    from linkstats.plans.report import ReportSettings, best_named, envelope
+
+    named = C.join_names(_totals(spark, tables_dir), _names(spark, tables_dir))
+    return envelope(best_named(named), ReportSettings(*REPORT_SETTINGS))
+
+
+REPORT_ENVELOPE_SQL = with_ctes(LINE_STATS, NAMES) + f"""
+, best AS (SELECT connections, n.name FROM keyed JOIN names n ON n.id = keyed.key
+           ORDER BY connections DESC, n.name ASC NULLS LAST LIMIT 1)
+SELECT [{{'connections': connections, 'name': name, 'drivername': '{REPORT_SETTINGS[0]}',
+          'jobname': '{REPORT_SETTINGS[1]}', 'jobidentifier': '{REPORT_SETTINGS[2]}',
+          'schemaname': '{REPORT_SETTINGS[3]}'}}] AS outputdata
+FROM best"""
