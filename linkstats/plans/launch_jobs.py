@@ -323,3 +323,38 @@ SELECT launch_site,
        count(*) FILTER (WHERE landing__outcome IS NULL
                         OR landing__outcome NOT IN ('{GROUND_PAD}', '{DRONE_SHIP}', '{NO_ATTEMPT}'))::BIGINT AS other
 FROM launches GROUP BY 1"""
+
+
+def landing_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive successful landings at each site, and when it began.
+
+    Launches of a site are ordered by date, time (nulls first), booster and payload, the
+    other columns breaking ties; a landing succeeds when its outcome starts with
+    'Success'.
+    """
+    from linkstats.operators.streaks import longest_runs
+
+    df = _launches(spark, tables_dir)
+    order = [F.col(c).asc_nulls_first() for c in SAMPLE_ORDER if c != "launch_date"]
+    success = F.coalesce(F.col("landing__outcome").startswith("Success"), F.lit(False))
+    return longest_runs(df, "launch_site", "launch_date", order, success)
+
+
+LANDING_STREAKS_SQL = (
+    """
+WITH o AS (
+  SELECT launch_site, launch_date, coalesce(starts_with(landing__outcome, 'Success'), false) AS s,
+         row_number() OVER (PARTITION BY launch_site ORDER BY """
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in SAMPLE_ORDER)
+    + """) AS r
+  FROM launches),
+g AS (SELECT *, sum(CASE WHEN s THEN 0 ELSE 1 END) OVER (PARTITION BY launch_site ORDER BY r) AS f FROM o),
+runs AS (SELECT launch_site, f, count(*) AS len, min(launch_date) AS start FROM g WHERE s GROUP BY 1, 2),
+best AS (SELECT launch_site, max(len) AS m FROM runs GROUP BY 1),
+first_best AS (SELECT runs.launch_site, min(start) AS start FROM runs JOIN best
+               ON runs.launch_site = best.launch_site AND len = m GROUP BY 1)
+SELECT sites.launch_site, coalesce(m, 0)::INTEGER AS longest_streak, first_best.start AS streak_start
+FROM (SELECT DISTINCT launch_site FROM launches) sites
+LEFT JOIN best ON best.launch_site = sites.launch_site
+LEFT JOIN first_best ON first_best.launch_site = sites.launch_site"""
+)

@@ -62,3 +62,25 @@ def test_conform_fails_on_missing_column_without_reading(spark):
     df = spark.createDataFrame([("a",)], "LAUNCH_SITE string")
     with pytest.raises(MissingColumnError):
         conform_schema(df, J.LAUNCH_RECORD)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_landing_streaks(spark, folder):
+    tables = os.path.join(data_root(), folder)
+    assert_same(J.landing_streaks(spark, tables), duck(tables), J.LANDING_STREAKS_SQL)
+
+
+def test_streaks_across_days(spark):
+    from pyspark.sql import functions as F
+
+    from linkstats.operators.streaks import longest_runs
+
+    # Made-up outcomes: site A has runs of 3 (days 1-2), then 4 (days 3-5); site B none.
+    rows = [("A", 1, 1, True), ("A", 1, 2, True), ("A", 2, 1, True), ("A", 2, 2, False), ("A", 3, 1, True),
+            ("A", 4, 1, True), ("A", 4, 2, True), ("A", 5, 1, True), ("A", 5, 2, False), ("A", 5, 3, True),
+            ("B", 1, 1, False), ("C", 1, 1, True), ("C", 1, 2, False), ("C", 1, 3, True), ("C", 1, 4, True),
+            ("C", 1, 5, False)]
+    df = spark.createDataFrame(rows, "site string, day int, k int, ok boolean")
+    got = {r.site: (r.longest_streak, r.streak_start) for r in
+           longest_runs(df, "site", "day", [F.col("k")], F.col("ok")).collect()}
+    assert got == {"A": (4, 3), "B": (0, None), "C": (2, 1)}
