@@ -5,6 +5,9 @@ only digits and spaces; the first number links to every later one. Every algorit
 a loop of joins and aggregations on the executors; the driver only decides when to stop,
 from one small action per round. Iterations cut their lineage with ``checkpoint()`` into
 the session's checkpoint folder, so a lost executor recomputes one round, not the loop.
+The edge table of a loop is hash-partitioned once on its join key before it is
+checkpointed; the checkpoint keeps that partitioning, so each round shuffles only the
+small per-node table and never the edges again.
 
 Hub heroes linked to most others are the main hazard. Aggregations keyed by node always
 run a partial aggregation before the shuffle, joins on a hub key are split by adaptive
@@ -13,7 +16,6 @@ execution's skew handling, and no step materialises the pairs of a node's neighb
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,24 +105,32 @@ def top_pairs(lines: DataFrame, k: int = 100) -> DataFrame:
 def bfs_hops(adj: DataFrame, start: int, stop_at: int | None = None) -> DataFrame:
     """``id, hops``: breadth-first distance from ``start`` over the ``src, dst`` adjacency.
 
-    Each round joins the frontier to the adjacency and removes visited nodes with an
-    anti join; it stops when the frontier is empty, or once ``stop_at`` is reached.
+    The adjacency is materialised once; each round joins the newest frontier to it and
+    removes visited nodes with an anti join, one checkpointed job per round. It stops
+    when the frontier is empty, or once ``stop_at`` is reached.
     """
     spark = adj.sparkSession
-    visited = _cut(spark.createDataFrame([(int(start), 0)], "id bigint, hops int"))
-    frontier = visited.select("id")
+    adj = _cut(adj.repartition("src"))
+    frontier = _cut(spark.createDataFrame([(int(start), 0)], "id bigint, hops int"))
+    levels = [frontier]
     hops = 0
     while True:
         hops += 1
+        visited = levels[0].select("id")
+        for level in levels[1:]:
+            visited = visited.unionByName(level.select("id"))
         reached = frontier.join(adj, frontier["id"] == adj["src"]).select(F.col("dst").alias("id")).distinct()
-        fresh = _cut(reached.join(visited, "id", "left_anti"))
+        fresh = _cut(reached.join(visited, "id", "left_anti").withColumn("hops", F.lit(hops)))
         if fresh.isEmpty():
             break
-        visited = _cut(visited.unionByName(fresh.withColumn("hops", F.lit(hops))))
+        levels.append(fresh)
         if stop_at is not None and not fresh.where(F.col("id") == F.lit(int(stop_at))).isEmpty():
             break
         frontier = fresh
-    return visited
+    result = levels[0]
+    for level in levels[1:]:
+        result = result.unionByName(level)
+    return result
 
 
 def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -130,6 +140,7 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
     smallest label among itself and its neighbours, then the label of its label. The
     jump makes the number of rounds grow with the log of the diameter on paths.
     """
+    adj = _cut(adj.repartition("src"))
     labels = _cut(nodes.select("id", F.col("id").alias("label")))
     while True:
         offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
@@ -146,7 +157,7 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
     return labels.select("id", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              max_rounds: int = 500) -> DataFrame:
     """``id, rank``: stationary PageRank with uniform teleport and dangling mass spread.
 
@@ -156,7 +167,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     n = nodes.count()
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     wedges = edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    wedges = wedges.persist(StorageLevel.MEMORY_AND_DISK)
+    wedges = _cut(wedges.repartition("src"))
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     base = nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     ranks = _cut(base.withColumn("rank", F.lit(1.0 / n)))
@@ -174,7 +185,6 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         ranks = nxt.drop("old")
         if delta is None or delta < tol:
             break
-    wedges.unpersist()
     return ranks.select("id", "rank")
 
 
@@ -190,6 +200,7 @@ def triangle_counts(und: DataFrame, nodes: DataFrame) -> DataFrame:
     sorted out-neighbour lists of u and v once and intersects them: every triangle is
     found exactly once, at its two lowest-ranked corners, with no neighbour pairs built.
     """
+    und = _cut(und)
     deg = undirected_degree(und)
     da = deg.select(F.col("id").alias("a"), F.col("degree").alias("da"))
     db = deg.select(F.col("id").alias("b"), F.col("degree").alias("db"))
@@ -234,7 +245,8 @@ def core_numbers(und: DataFrame, nodes: DataFrame) -> DataFrame:
     counted per (node, value), so a hub's round works on its distinct values, not on
     one row per neighbour.
     """
-    adj = both_directions(und).persist(StorageLevel.MEMORY_AND_DISK)
+    und = _cut(und)
+    adj = _cut(both_directions(und).repartition("dst"))
     deg = undirected_degree(und)
     core = _cut(nodes.join(deg, "id", "left").select("id", F.coalesce("degree", F.lit(0)).cast("int").alias("core")))
     while True:
@@ -252,7 +264,6 @@ def core_numbers(und: DataFrame, nodes: DataFrame) -> DataFrame:
         core = nxt.drop("old")
         if done:
             break
-    adj.unpersist()
     return core
 
 
@@ -262,6 +273,7 @@ def label_propagation(adj: DataFrame, nodes: DataFrame, rounds: int = 10) -> Dat
     Each round a node takes the label most frequent among its neighbours (smallest label
     on ties); labels are counted per (node, label) with a partial aggregation first.
     """
+    adj = _cut(adj.repartition("src"))
     labels = _cut(nodes.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
         offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
