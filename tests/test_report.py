@@ -143,3 +143,24 @@ def test_totals_plan_has_one_shuffle_and_no_python(spark, small_dir):
     assert "Python" not in plan and "BatchEvalPython" not in plan
     top = C.top_connected(C.node_totals(read_table(spark, small_dir, "graph_lines")), 1)
     assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_batch_launch_runs_each_runnable_manifest_once(spark, scratch):
+    from linkstats.plans.batch_launch import launch_folder
+
+    _example_graph(scratch)
+    folder = os.path.join(scratch, "manifests")
+    good = {"jobname": "J", "inputdatapath": [{"datasetid": "N", "datasetpath": os.path.join(scratch, "names")},
+                                              {"datasetid": "G", "datasetpath": os.path.join(scratch, "graph")}],
+            "outputdatapath": os.path.join(scratch, "out")}
+    _write(folder, "a.json", json.dumps(good, indent=2).splitlines())
+    _write(folder, "b.json", json.dumps({**good, "jobname": "K"}).splitlines())
+    _write(folder, "c.json", [json.dumps({**good, "inputdatapath": good["inputdatapath"][:1]})])
+    _write(folder, "d.json", ['{"jobname": "broken'])
+    for _ in range(2):
+        status = {r.file_name: (r.status, r.connections, r.name)
+                  for r in launch_folder(spark, folder, "none", "DEMO").collect()}
+    assert status == {"a.json": ("ok", 143, "VALINOR"), "b.json": ("ok", 143, "VALINOR"),
+                      "c.json": ("too_few_inputs", None, None), "d.json": ("invalid_json", None, None)}
+    reports = read_reports(spark, os.path.join(scratch, "out")).collect()
+    assert sorted(r.outputdata[0].jobidentifier for r in reports) == ["a.json", "b.json"]
