@@ -158,7 +158,10 @@ def test_communities_cover_every_node(spark, graph_case):
     rows = J.hero_communities(spark, tables).collect()
     assert {r.id for r in rows} == nodes
     comps = {}
-    for n in nodes:
-        comps.setdefault(n, min(_bfs(adj, n)))
+    for n in sorted(nodes):
+        if n not in comps:
+            reach = _bfs(adj, n)
+            for m in reach:
+                comps[m] = n
     for r in rows:
         assert comps[r.community] == comps[r.id]
