@@ -90,15 +90,16 @@ def attach_smallest_name(rows: DataFrame, names: DataFrame, small_rows: bool = F
     """Left-join each row's string ``id`` to the smallest matching name (null if none).
 
     With ``small_rows`` the caller vouches that ``rows`` has a fixed, small bound (a top-k
-    result); it is then broadcast and the names are scanned once without a shuffle, and
-    the min is taken over the few matching rows only.
+    result). The names are then streamed past a broadcast of ``rows`` in an inner join,
+    so only matching names move, and the tiny result is joined back to keep every row.
+    Otherwise the smallest name per id is aggregated first and joined by key.
     """
     keyed = with_name_key(rows)
     if small_rows:
         n = names.where(F.col("id").isNotNull()).select(F.col("id").cast("bigint").alias("nkey"), "name")
-        joined = F.broadcast(keyed).join(n, keyed["key"] == n["nkey"], "left")
-        cols = [c for c in rows.columns]
-        return joined.groupBy(*cols).agg(F.min("name").alias("name"))
+        hits = n.join(F.broadcast(keyed.select("id", "key")), n["nkey"] == F.col("key"), "inner")
+        best = hits.groupBy("id").agg(F.min("name").alias("name"))
+        return keyed.join(best, "id", "left").drop("key")
     n = smallest_names(names)
     return keyed.join(n, keyed["key"] == n["nkey"], "left").drop("key", "nkey")
 
