@@ -61,19 +61,39 @@ def line_table_rows(batch: DataFrame) -> DataFrame:
     )
 
 
+FILE_DAYS = "_file_days"
+
+
 def load_line_table(batch: DataFrame, table_path: str) -> None:
     """Add a batch of graph deliveries to the line table, partitioned by landing day.
 
     Lines already in the table are skipped (anti join on file_name, line_no), so
     reloading the same or overlapping deliveries changes nothing and a redelivery never
-    moves a line to a later day.
+    moves a line to a later day. A small index of (file_name, day) pairs is kept beside
+    the table (a folder starting with '_' is invisible to table readers); a load reads
+    only the day partitions that already hold one of its files, and only those files'
+    rows, instead of the whole table.
     """
     spark = batch.sparkSession
     rows = line_table_rows(batch)
-    if path_exists(spark, table_path):
-        have = spark.read.parquet(table_path).select("file_name", "line_no")
-        rows = rows.join(have, ["file_name", "line_no"], "left_anti")
-    rows.select(*LINE_TABLE_COLUMNS).write.mode("append").partitionBy("day").parquet(table_path)
+    index_path = table_path.rstrip("/") + "/" + FILE_DAYS
+    if path_exists(spark, index_path):
+        files = batch.select("file_name").distinct()
+        known = spark.read.parquet(index_path).join(files, "file_name", "left_semi")
+        # One date per calendar day at most: the partition list for pruning.
+        days = [r["day"] for r in known.select("day").distinct().collect()]
+        if days:
+            have = (spark.read.parquet(table_path).where(F.col("day").isin(days))
+                    .join(files, "file_name", "left_semi").select("file_name", "line_no"))
+            rows = rows.join(have, ["file_name", "line_no"], "left_anti")
+    rows = rows.select(*LINE_TABLE_COLUMNS).persist()
+    try:
+        # The index is written first: a stop between the two writes leaves index entries
+        # for rows not yet written, which only makes the next load look in more days.
+        rows.select("file_name", "day").distinct().write.mode("append").parquet(index_path)
+        rows.write.mode("append").partitionBy("day").parquet(table_path)
+    finally:
+        rows.unpersist()
 
 
 def read_line_table(spark: SparkSession, table_path: str) -> DataFrame:
