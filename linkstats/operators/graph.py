@@ -288,3 +288,25 @@ def label_propagation(adj: DataFrame, nodes: DataFrame, rounds: int = 10) -> Dat
         if same:
             break
     return labels.select("id", F.col("label").alias("community"))
+
+
+def approx_two_hop_reach(und: DataFrame, nodes: DataFrame, lg_k: int = 12) -> DataFrame:
+    """``id, reach1, reach2``: exact distinct neighbours and an estimate of the distinct
+    other nodes within two hops.
+
+    Every node gets a HyperLogLog sketch of its closed neighbourhood; a node's two-hop set
+    is the union of the sketches of itself and its neighbours. Data moved is one sketch
+    per edge, so the cost grows with the number of edges, not with the pairs of a hub's
+    neighbours that an exact count would need. ``lg_k`` sets the sketch size (relative
+    error about 1.04 / sqrt(2 ** lg_k)).
+    """
+    closed = both_directions(und).unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+    closed = _cut(closed.repartition("dst"))
+    sketches = closed.groupBy(F.col("src").alias("dst")).agg(F.hll_sketch_agg("dst", lg_k).alias("s"))
+    unions = closed.join(sketches, "dst").groupBy("src").agg(F.hll_union_agg("s").alias("u"))
+    deg = undirected_degree(und).withColumnRenamed("degree", "reach1")
+    est = unions.select(F.col("src").alias("id"), (F.hll_sketch_estimate("u") - 1).alias("reach2"))
+    return nodes.join(deg, "id", "left").join(est, "id", "left").select(
+        "id", F.coalesce("reach1", F.lit(0)).cast("bigint").alias("reach1"),
+        F.greatest(F.coalesce("reach2", F.lit(0)), F.coalesce("reach1", F.lit(0))).cast("bigint").alias("reach2"),
+    )

@@ -137,3 +137,9 @@ def hero_communities(spark: SparkSession, tables_dir: str, rounds: int = 10) ->
     labels = G.label_propagation(G.both_directions(G.undirected_edges(lines)), G.graph_nodes(lines), rounds)
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "community").select("id", "community", "size")
+
+
+def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact neighbours and estimated distinct heroes within two hops, for every hero."""
+    lines = _lines(spark, tables_dir)
+    return G.approx_two_hop_reach(G.undirected_edges(lines), G.graph_nodes(lines))

@@ -178,3 +178,21 @@ WITH f AS (SELECT file_name, min(landed_at) AS first_landed, count(DISTINCT land
 SELECT file_name, first_landed, deliveries, rows,
        coalesce(max(first_landed) OVER (PARTITION BY prefix ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > first_landed, false) AS late
 FROM f"""
+
+
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of the review queue: quarantined graph lines and files per landing day and
+    reason, so a bad delivery shows up on the day it landed."""
+    g = _graph(spark, tables_dir)
+    bad = g.select("file_name", utc_day("landed_at").alias("day"), graph_line_reason("value").alias("reason"))
+    return bad.where(F.col("reason").isNotNull()).groupBy("day", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files")
+    )
+
+
+QUARANTINE_REASON_COUNTS_SQL = (
+    "SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, reason, count(*)::BIGINT AS lines, "
+    "count(DISTINCT file_name)::BIGINT AS files FROM ("
+    + GRAPH_LINE_QUARANTINE_SQL
+    + ") WHERE reason IS NOT NULL GROUP BY 1, 2"
+)

@@ -165,3 +165,19 @@ def test_communities_cover_every_node(spark, graph_case):
                 comps[m] = n
     for r in rows:
         assert comps[r.community] == comps[r.id]
+
+
+def test_approx_two_hop_reach(spark, graph_case):
+    tables, (adj, nodes) = graph_case
+    got = {r.id: (r.reach1, r.reach2) for r in J.approx_two_hop_reach(spark, tables).collect()}
+    assert set(got) == nodes
+    errors = []
+    for n in nodes:
+        two = set(adj[n])
+        for m in adj[n]:
+            two |= adj[m]
+        two.discard(n)
+        assert got[n][0] == len(adj[n])
+        errors.append(abs(got[n][1] - len(two)) / max(1, len(two)))
+    assert max(errors) <= 0.08
+    assert sum(errors) / len(errors) <= 0.02

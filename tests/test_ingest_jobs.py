@@ -12,6 +12,7 @@ JOBS = [
     (J.dedup_connection_totals, J.DEDUP_CONNECTION_TOTALS_SQL),
     (J.landing_day_line_counts, J.LANDING_DAY_LINE_COUNTS_SQL),
     (J.late_file_audit, J.LATE_FILE_AUDIT_SQL),
+    (J.quarantine_reason_counts, J.QUARANTINE_REASON_COUNTS_SQL),
 ]
 
 
