@@ -20,15 +20,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstats.functions.lines import edge_tokens, is_usable_edge_line
-from linkstats.session import checkpoint_root
+from linkstats.session import checkpoint_root, fresh_dir
+from linkstats.sources.sinks import delete_path
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+
+    ``checkpoint()`` keeps the physical partitioning of ``df``, which is what the edge
+    tables, hash-partitioned on their join key, rely on."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+class _Rounds:
+    """Per-round node tables of an iterative algorithm, written as Parquet under the
+    shared checkpoint folder. Parquet gives the planner exact sizes, and a round's table
+    is deleted once the round after next has been written, so disk use stays at two
+    rounds however long the loop runs."""
+
+    def __init__(self, spark, purpose: str):
+        self.spark = spark
+        self.root = fresh_dir(spark, purpose)
+        self.paths: list[str] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/round-{len(self.paths)}"
+        df.write.parquet(path)
+        self.paths.append(path)
+        if len(self.paths) > 2:
+            delete_path(self.spark, self.paths[-3])
+        return self.spark.read.parquet(path)
+
+
 def usable_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """``arr``: the numbers of every usable line, as strings, first one the source."""
     return lines.where(is_usable_edge_line(value)).select(edge_tokens(value).alias("arr"))
@@ -141,7 +165,8 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
     jump makes the number of rounds grow with the log of the diameter on paths.
     """
     adj = _cut(adj.repartition("src"))
-    labels = _cut(nodes.select("id", F.col("id").alias("label")))
+    rounds = _Rounds(adj.sparkSession, "components")
+    labels = rounds.keep(nodes.select("id", F.col("id").alias("label")))
     while True:
         offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
         best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
@@ -149,7 +174,7 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
         jumped = best.join(hop, best["label"] == hop["lid"], "left").select(
             "id", F.least("label", F.coalesce("l2", "label")).alias("label")
         )
-        new = _cut(jumped)
+        new = rounds.keep(jumped)
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") < F.col("old"))
         labels = new
         if changed.isEmpty():
@@ -170,7 +195,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     wedges = _cut(wedges.repartition("src"))
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     base = nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    ranks = _cut(base.withColumn("rank", F.lit(1.0 / n)))
+    rounds = _Rounds(edges.sparkSession, "pagerank")
+    ranks = rounds.keep(base.withColumn("rank", F.lit(1.0 / n)))
     for _ in range(max_rounds):
         contrib = wedges.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("c")
@@ -180,7 +206,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         nxt = ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
             "id", "has_out", new_rank.alias("rank"), F.col("rank").alias("old")
         )
-        nxt = _cut(nxt)
+        nxt = rounds.keep(nxt)
         delta = nxt.select(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
         ranks = nxt.drop("old")
         if delta is None or delta < tol:
@@ -248,7 +274,8 @@ def core_numbers(und: DataFrame, nodes: DataFrame) -> DataFrame:
     und = _cut(und)
     adj = _cut(both_directions(und).repartition("dst"))
     deg = undirected_degree(und)
-    core = _cut(nodes.join(deg, "id", "left").select("id", F.coalesce("degree", F.lit(0)).cast("int").alias("core")))
+    rounds = _Rounds(und.sparkSession, "k-core")
+    core = rounds.keep(nodes.join(deg, "id", "left").select("id", F.coalesce("degree", F.lit(0)).cast("int").alias("core")))
     while True:
         vals = adj.join(core.select(F.col("id").alias("dst"), F.col("core").alias("c")), "dst")
         hist = vals.groupBy(F.col("src").alias("id"), "c").agg(F.count(F.lit(1)).alias("k"))
@@ -259,7 +286,7 @@ def core_numbers(und: DataFrame, nodes: DataFrame) -> DataFrame:
         nxt = core.join(h, "id", "left").select(
             "id", F.least("core", F.coalesce("h", F.lit(0))).alias("core"), F.col("core").alias("old")
         )
-        nxt = _cut(nxt)
+        nxt = rounds.keep(nxt)
         done = nxt.where(F.col("core") != F.col("old")).isEmpty()
         core = nxt.drop("old")
         if done:
@@ -274,7 +301,8 @@ def label_propagation(adj: DataFrame, nodes: DataFrame, rounds: int = 10) -> Dat
     on ties); labels are counted per (node, label) with a partial aggregation first.
     """
     adj = _cut(adj.repartition("src"))
-    labels = _cut(nodes.select("id", F.col("id").alias("label")))
+    tables = _Rounds(adj.sparkSession, "label-propagation")
+    labels = tables.keep(nodes.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
         offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
         counts = offered.groupBy("id", "label").agg(F.count(F.lit(1)).alias("k"))
@@ -282,7 +310,7 @@ def label_propagation(adj: DataFrame, nodes: DataFrame, rounds: int = 10) -> Dat
             F.max_by("label", F.struct(F.col("k"), -F.col("label"))).alias("best")
         )
         nxt = labels.join(best, "id", "left").select("id", F.coalesce("best", "label").alias("label"))
-        nxt = _cut(nxt)
+        nxt = tables.keep(nxt)
         same = nxt.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).isEmpty()
         labels = nxt
         if same:

@@ -53,3 +53,9 @@ def publish_once(df: DataFrame, folder: str, file_name: str, fmt: str = "json")
     published = bool(fs.rename(parts[0], target_path))
     fs.delete(stage_path, True)
     return published
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.delete(p, True)
