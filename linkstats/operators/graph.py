@@ -267,29 +267,42 @@ def core_numbers(und: DataFrame, nodes: DataFrame) -> DataFrame:
     """``id, core``: the largest k whose k-core holds the node.
 
     Starts from each node's degree and repeatedly lowers it to the h-index of its
-    neighbours' values, which converges to the core number. Neighbour values are first
-    counted per (node, value), so a hub's round works on its distinct values, not on
-    one row per neighbour.
+    neighbours' values, which converges to the core number. Once fewer than a fifth of
+    the values move in a round, only neighbours of nodes whose value changed are
+    recomputed, so late rounds touch a small part of the edges. The edge table holds both directions and is partitioned by
+    source once; joins with the round's small node tables never move it. Neighbour values
+    are counted per (node, value) with a map-side partial aggregation, so a hub's round
+    works on its distinct neighbour values, not on one row per neighbour.
     """
     und = _cut(und)
-    adj = _cut(both_directions(und).repartition("dst"))
+    adj = _cut(both_directions(und).repartition("src"))
     deg = undirected_degree(und)
     rounds = _Rounds(und.sparkSession, "k-core")
     core = rounds.keep(nodes.join(deg, "id", "left").select("id", F.coalesce("degree", F.lit(0)).cast("int").alias("core")))
+    n_nodes = core.count()
+    active, n_active = core.select("id"), n_nodes
     while True:
-        vals = adj.join(core.select(F.col("id").alias("dst"), F.col("core").alias("c")), "dst")
+        values = core.select(F.col("id").alias("dst"), F.col("core").alias("c"))
+        if n_active * 5 > n_nodes:
+            # Most values moved: recomputing every node is cheaper than finding them.
+            vals = adj.join(values, "dst")
+        else:
+            touched = adj.join(active.select(F.col("id").alias("src")), "src", "left_semi").select(
+                F.col("dst").alias("src")).distinct()
+            vals = adj.join(touched, "src", "left_semi").join(values, "dst")
         hist = vals.groupBy(F.col("src").alias("id"), "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("id").orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, 0)
         h = hist.withColumn("at_least", F.sum("k").over(w)).groupBy("id").agg(
             F.max(F.least(F.col("c"), F.col("at_least"))).cast("int").alias("h")
         )
         nxt = core.join(h, "id", "left").select(
-            "id", F.least("core", F.coalesce("h", F.lit(0))).alias("core"), F.col("core").alias("old")
+            "id", F.least("core", F.coalesce("h", F.col("core"))).alias("core"), F.col("core").alias("old")
         )
         nxt = rounds.keep(nxt)
-        done = nxt.where(F.col("core") != F.col("old")).isEmpty()
+        active = nxt.where(F.col("core") != F.col("old")).select("id")
+        n_active = active.count()
         core = nxt.drop("old")
-        if done:
+        if n_active == 0:
             break
     return core
 
