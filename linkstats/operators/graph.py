@@ -182,7 +182,7 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
     return labels.select("id", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_rounds: int = 500) -> DataFrame:
     """``id, rank``: stationary PageRank with uniform teleport and dangling mass spread.
 

@@ -100,6 +100,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--schemaname", required=True)
     parser.add_argument("--gate-table")
     args = parser.parse_args(argv)
+    owned = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName("connections-report-batch").getOrCreate()
     try:
         gate = launch_site_gate(spark.read.parquet(args.gate_table)) if args.gate_table else None
@@ -107,7 +108,8 @@ def main(argv: list[str] | None = None) -> int:
         for row in result.collect():
             print(f"{row.file_name}\t{row.status}", file=sys.stderr)
     finally:
-        spark.stop()
+        if owned:
+            spark.stop()
     return 0
 
 

@@ -23,15 +23,15 @@ def _graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 def graph_line_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every graph line with the first reason it is not clean (null when clean).
 
-    With ``quarantine_path`` the failing lines are also appended there for review.
+    The failing lines are appended, unchanged and with their reason, to the quarantine
+    table at ``quarantine_path`` (a new folder under the checkpoint folder by default).
     """
+    from linkstats.operators.quality import write_quarantine
+
     classified = _graph(spark, tables_dir).select(
         "file_name", "line_no", "landed_at", "value", graph_line_reason("value").alias("reason")
     )
-    if quarantine_path:
-        from linkstats.operators.quality import write_quarantine
-
-        write_quarantine(classified, quarantine_path)
+    write_quarantine(classified, quarantine_path or fresh_dir(spark, "graph-line-quarantine"))
     return classified
 
 

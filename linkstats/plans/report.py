@@ -142,6 +142,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--gate-table", help="Parquet launch table whose distinct sites gate the job")
     parser.add_argument("--once", action="store_true", help="skip when this job identifier was reported")
     args = parser.parse_args(argv)
+    owned = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName(f"connections-report-{args.jobidentifier}").getOrCreate()
     try:
         gate = launch_site_gate(spark.read.parquet(args.gate_table)) if args.gate_table else None
@@ -151,7 +152,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"report failed: {err}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if owned:
+            spark.stop()
     return 0
 
 

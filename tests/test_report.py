@@ -164,3 +164,15 @@ def test_batch_launch_runs_each_runnable_manifest_once(spark, scratch):
                       "c.json": ("too_few_inputs", None, None), "d.json": ("invalid_json", None, None)}
     reports = read_reports(spark, os.path.join(scratch, "out")).collect()
     assert sorted(r.outputdata[0].jobidentifier for r in reports) == ["a.json", "b.json"]
+
+
+def test_command_line_runs_the_report(spark, scratch):
+    from linkstats.plans.report import main
+
+    _example_graph(scratch)
+    m = _manifest(scratch)
+    assert main(["--manifest", m, "--drivername", "none", "--jobname", "report", "--jobidentifier", "cli-1",
+                 "--schemaname", "DEMO", "--once"]) == 0
+    assert spark.range(1).count() == 1
+    rows = read_reports(spark, os.path.join(scratch, "out")).collect()
+    assert [(r.outputdata[0].jobidentifier, r.outputdata[0].connections) for r in rows] == [("cli-1", 143)]
