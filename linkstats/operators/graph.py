@@ -214,10 +214,6 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("id", "rank")
 
 
-def node_degrees(und: DataFrame) -> DataFrame:
-    return undirected_degree(und)
-
-
 def triangle_counts(und: DataFrame, nodes: DataFrame) -> DataFrame:
     """``id, triangles``: triangles through each node.
 

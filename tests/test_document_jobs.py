@@ -94,7 +94,8 @@ def test_address_encode_round_trips(spark, folder):
     for r in enc.collect():
         parsed = json.loads(r.doc)
         assert list(parsed) == [f for f in ADDRESS_FIELDS if f in parsed]
-        assert " " not in r.doc.replace(" ", "") or True
+        assert None not in parsed.values()
+        assert r.doc == json.dumps(parsed, separators=(",", ":"), ensure_ascii=False)
     full = enc.select("id", "pos", strict_decode(F.col("doc"), ADDRESS_FIELDS).alias("d")).where("d.is_valid")
     back = full.select("id", "pos", "d.street", "d.city", "d.state", "d.zip")
     complete = flat.dropna(subset=ADDRESS_FIELDS)
