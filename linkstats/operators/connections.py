@@ -132,23 +132,17 @@ def connection_histogram(totals: DataFrame) -> DataFrame:
 def nearest_rank_percentiles(totals: DataFrame, percents: list[int]) -> DataFrame:
     """Exact nearest-rank percentiles: the smallest v with at least p% of totals <= v.
 
-    Works on the histogram of totals (one row per distinct total), whose running count
-    is a window over a table that is far smaller than the totals themselves.
+    ``percentile_disc`` is one aggregation: each task keeps a map from distinct total to
+    count, and only those maps are merged, so no sort or window runs over the totals.
     """
-    hist = connection_histogram(totals)
-    running = hist.withColumn(
-        "upto", F.sum("heroes").over(Window.orderBy("connections").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    n = totals.select(F.count(F.lit(1))).scalar()
-    wanted = F.explode(F.array(*[F.lit(int(p)) for p in percents])).alias("p")
-    ps = totals.sparkSession.range(1).select(wanted)
-    need = F.ceil(F.col("p") * n / F.lit(100))
-    return (
-        ps.join(running, running["upto"] >= need, "inner")
-        .groupBy("p")
-        .agg(F.min("connections").alias("value"))
-        .select(F.col("p").cast("int"), F.col("value").cast("bigint"))
-    )
+    entries = [
+        F.struct(
+            F.lit(int(p)).alias("p"),
+            F.expr(f"percentile_disc({p / 100.0}) WITHIN GROUP (ORDER BY connections)").cast("bigint").alias("value"),
+        )
+        for p in percents
+    ]
+    return totals.agg(F.array(*entries).alias("ps")).select(F.inline("ps"))
 
 
 def duplicate_name_ids(names: DataFrame) -> DataFrame:
