@@ -356,3 +356,30 @@ FROM (SELECT DISTINCT launch_site FROM launches) sites
 LEFT JOIN best ON best.launch_site = sites.launch_site
 LEFT JOIN first_best ON first_best.launch_site = sites.launch_site"""
 )
+
+
+VARIANT_COLUMNS = ["launch_site", "customer", "orbit", "mission_outcome", "landing__outcome"]
+
+
+def launch_value_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants of launch values: for each text field and each value once
+    trimmed and lower-cased, the raw spellings seen (when more than one) and their rows.
+
+    ``collect_set`` is combined on the map side, so a busy value carries only its few
+    spellings through the shuffle, never its rows.
+    """
+    long = _launches(spark, tables_dir).unpivot([], VARIANT_COLUMNS, "field", "value").where(
+        F.col("value").isNotNull()
+    )
+    grouped = long.groupBy("field", F.lower(F.trim("value")).alias("key")).agg(
+        F.array_sort(F.collect_set("value")).alias("variants"), F.count(F.lit(1)).alias("rows")
+    )
+    return grouped.where(F.size("variants") > 1)
+
+
+LAUNCH_VALUE_VARIANTS_SQL = (
+    "SELECT field, lower(trim(value)) AS key, list_sort(list_distinct(list(value))) AS variants, "
+    "count(*)::BIGINT AS rows FROM (UNPIVOT launches ON "
+    + ", ".join(VARIANT_COLUMNS)
+    + " INTO NAME field VALUE value) WHERE value IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT value) > 1"
+)

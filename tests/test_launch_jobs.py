@@ -27,6 +27,7 @@ JOBS = [
     (J.success_rate_by_family_year, J.SUCCESS_RATE_BY_FAMILY_YEAR_SQL),
     (J.monthly_payload_rollup, J.MONTHLY_PAYLOAD_ROLLUP_SQL),
     (J.site_outcome_matrix, J.SITE_OUTCOME_MATRIX_SQL),
+    (J.launch_value_variants, J.LAUNCH_VALUE_VARIANTS_SQL),
 ]
 
 
