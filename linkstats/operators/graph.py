@@ -162,22 +162,29 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Min-label propagation with pointer jumping: every round each node takes the
     smallest label among itself and its neighbours, then the label of its label. The
-    jump makes the number of rounds grow with the log of the diameter on paths.
+    jump makes the number of rounds grow with the log of the diameter on paths. Once
+    fewer than a fifth of the labels change in a round, only nodes whose label changed
+    offer it to their neighbours, so late rounds move a small part of the edges.
     """
     adj = _cut(adj.repartition("src"))
     rounds = _Rounds(adj.sparkSession, "components")
     labels = rounds.keep(nodes.select("id", F.col("id").alias("label")))
+    n_nodes = labels.count()
+    senders, n_senders = labels, n_nodes
     while True:
-        offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
+        source = labels if n_senders * 5 > n_nodes else senders
+        offered = adj.join(source, adj["src"] == source["id"]).select(F.col("dst").alias("id"), "label")
         best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         hop = best.select(F.col("id").alias("lid"), F.col("label").alias("l2"))
         jumped = best.join(hop, best["label"] == hop["lid"], "left").select(
             "id", F.least("label", F.coalesce("l2", "label")).alias("label")
         )
-        new = rounds.keep(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") < F.col("old"))
-        labels = new
-        if changed.isEmpty():
+        with_old = jumped.join(labels.withColumnRenamed("label", "old"), "id")
+        new = rounds.keep(with_old)
+        senders = new.where(F.col("label") < F.col("old")).select("id", "label")
+        n_senders = senders.count()
+        labels = new.drop("old")
+        if n_senders == 0:
             break
     return labels.select("id", F.col("label").alias("component"))
 
