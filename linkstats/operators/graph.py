@@ -72,6 +72,30 @@ def directed_edges(lines: DataFrame, value: str = "value") -> DataFrame:
     ).select("src", F.col("d").cast("bigint").alias("dst"))
 
 
+def parsed_tokens(lines: DataFrame, value: str = "value") -> DataFrame:
+    """``src, pos, dst``: every number of every usable line with its position, parsed once
+    and materialised, so nodes and edges come from one pass over the text."""
+    arr = usable_lines(lines, value)
+    exploded = arr.select(F.get("arr", 0).cast("bigint").alias("src"), F.posexplode("arr").alias("pos", "t"))
+    return _cut(exploded.select("src", "pos", F.col("t").cast("bigint").alias("dst")))
+
+
+def nodes_of(tokens: DataFrame) -> DataFrame:
+    """Every hero of the parsed lines, as source or neighbour."""
+    return tokens.select(F.col("dst").alias("id")).distinct()
+
+
+def undirected_of(tokens: DataFrame) -> DataFrame:
+    """Each unordered pair of distinct linked heroes of the parsed lines once."""
+    e = tokens.where((F.col("pos") > 0) & (F.col("src") != F.col("dst")))
+    return e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+
+
+def directed_of(tokens: DataFrame) -> DataFrame:
+    """Distinct directed pairs (src, dst) without self-loops of the parsed lines."""
+    return tokens.where((F.col("pos") > 0) & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
+
+
 def weighted_edges(lines: DataFrame, value: str = "value") -> DataFrame:
     """``src, dst, weight``: distinct listed pairs (self-loops kept) and their count."""
     return directed_edges(lines, value).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))

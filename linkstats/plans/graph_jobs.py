@@ -62,6 +62,12 @@ def _adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.both_directions(G.undirected_edges(_lines(spark, tables_dir)))
 
 
+def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(undirected pairs, nodes) from one parse of the usable lines."""
+    tokens = G.parsed_tokens(_lines(spark, tables_dir))
+    return G.undirected_of(tokens), G.nodes_of(tokens)
+
+
 def degrees_of_separation(spark: SparkSession, tables_dir: str, start: int = START_HERO) -> DataFrame:
     """Hop distance from ``start`` to every reachable hero."""
     return G.bfs_hops(_adjacency(spark, tables_dir), start)
@@ -87,21 +93,20 @@ def shortest_hops_between(spark: SparkSession, tables_dir: str, start: int = STA
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hero labelled with the smallest id of its connected component."""
-    lines = _lines(spark, tables_dir)
-    return G.connected_components(G.both_directions(G.undirected_edges(lines)), G.graph_nodes(lines))
+    und, nodes = _graph(spark, tables_dir)
+    return G.connected_components(G.both_directions(und), nodes)
 
 
 def hero_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank (damping 0.85) over distinct directed co-appearance edges."""
-    lines = _lines(spark, tables_dir)
-    edges = G.directed_edges(lines).where(F.col("src") != F.col("dst")).distinct()
-    return G.pagerank(edges, G.graph_nodes(lines))
+    tokens = G.parsed_tokens(_lines(spark, tables_dir))
+    return G.pagerank(G.directed_of(tokens), G.nodes_of(tokens))
 
 
 def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles through each hero in the undirected graph."""
-    lines = _lines(spark, tables_dir)
-    return G.triangle_counts(G.undirected_edges(lines), G.graph_nodes(lines))
+    und, nodes = _graph(spark, tables_dir)
+    return G.triangle_counts(und, nodes)
 
 
 TRIANGLE_COUNTS_SQL = with_ctes(EDGES) + """
@@ -112,8 +117,8 @@ SELECT nodes.id, coalesce(t, 0)::BIGINT AS triangles FROM nodes LEFT JOIN per US
 
 def clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local clustering coefficient of every hero."""
-    lines = _lines(spark, tables_dir)
-    return G.clustering_coefficient(G.undirected_edges(lines), G.graph_nodes(lines))
+    und, nodes = _graph(spark, tables_dir)
+    return G.clustering_coefficient(und, nodes)
 
 
 CLUSTERING_COEFFICIENT_SQL = with_ctes(EDGES) + """
@@ -127,19 +132,19 @@ FROM nodes LEFT JOIN per USING (id) LEFT JOIN deg USING (id)"""
 
 def k_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core number of every hero."""
-    lines = _lines(spark, tables_dir)
-    return G.core_numbers(G.undirected_edges(lines), G.graph_nodes(lines))
+    und, nodes = _graph(spark, tables_dir)
+    return G.core_numbers(und, nodes)
 
 
 def hero_communities(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
     """Communities of dense co-appearance by label propagation, with community sizes."""
-    lines = _lines(spark, tables_dir)
-    labels = G.label_propagation(G.both_directions(G.undirected_edges(lines)), G.graph_nodes(lines), rounds)
+    und, nodes = _graph(spark, tables_dir)
+    labels = G.label_propagation(G.both_directions(und), nodes, rounds)
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "community").select("id", "community", "size")
 
 
 def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact neighbours and estimated distinct heroes within two hops, for every hero."""
-    lines = _lines(spark, tables_dir)
-    return G.approx_two_hop_reach(G.undirected_edges(lines), G.graph_nodes(lines))
+    und, nodes = _graph(spark, tables_dir)
+    return G.approx_two_hop_reach(und, nodes)
