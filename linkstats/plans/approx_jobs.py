@@ -12,8 +12,8 @@ from linkstats.operators import sketches as S
 from linkstats.sources.tables import read_table
 
 APPROX_PERCENTS = [50, 90, 99]
-# Report heroes listed at least this share of all neighbour tokens; the contract band is
-# [0.0005, 0.001), and the midpoint keeps both edges clear.
+# Report heroes listed at least this share of all neighbour tokens. Heroes at 0.1% or
+# more must be reported and none under 0.05%; the midpoint keeps clear of both edges.
 HEAVY_SUPPORT = 0.00075
 
 

@@ -1,4 +1,4 @@
-"""Common table expressions of the reference SQL, DuckDB dialect.
+"""Common table expressions of the expected-result SQL, DuckDB dialect.
 
 ``LINE_STATS`` states the token reading of graph lines, ``NAMES`` the parsed names file
 and ``EDGES`` the edge reading of usable lines.

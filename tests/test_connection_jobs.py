@@ -25,6 +25,6 @@ JOBS = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_expected_sql(spark, folder, job, sql):
     tables = os.path.join(data_root(), folder)
     assert_same(job(spark, tables), duck(tables), sql)

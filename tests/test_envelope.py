@@ -12,7 +12,7 @@ FLAT_SQL = J.REPORT_ENVELOPE_SQL.replace(" AS outputdata\nFROM best", " AS o\nFR
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_envelope_matches_reference_sql(spark, folder):
+def test_envelope_matches_expected_sql(spark, folder):
     tables = os.path.join(data_root(), folder)
     got = J.report_envelope(spark, tables).select(F.inline("outputdata"))
     sql = f"SELECT unnest(o, recursive := true) FROM ({FLAT_SQL})"
