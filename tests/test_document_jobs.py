@@ -68,6 +68,7 @@ def test_strict_decode_cases(spark):
 
     from linkstats.functions.json_docs import ADDRESS_FIELDS, strict_decode
 
+    # Made-up address objects: one exact, the rest reordered, extended, short, retyped or null.
     rows = [
         '{"street":"s","city":"c","state":"st","zip":"01"}',
         '{"city":"c","street":"s","state":"st","zip":"01"}',

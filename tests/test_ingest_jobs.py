@@ -28,6 +28,7 @@ def test_quarantine_reasons(spark):
 
     from linkstats.operators.quality import graph_line_reason
 
+    # Made-up lines, one per quarantine reason, with tab, no-break and zero-width separators.
     cases = {
         "1 2": None, "1 2 ": None, "": "empty", " 1 2": "leading_space", "1\t2": "bad_separator",
         "1 2": "bad_separator", "1 2​": "bad_separator", "01 2": "bad_id", "x1 2": "bad_id",

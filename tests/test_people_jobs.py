@@ -35,6 +35,7 @@ def test_pairs_keep_records_whole(spark, folder):
 
 
 def test_unmatched_pair_has_null_record(spark):
+    # Made-up persons in cities 0, 1, 2, 0 with only city 0 known.
     persons = spark.createDataFrame([(0, "a", 0), (1, "b", 1), (2, "c", 2), (3, "d", 0)], "id bigint, name string, cityId bigint")
     cities = spark.createDataFrame([(0, "Warsaw")], "id bigint, name string")
     pairs = left_pairs(persons, cities, "cityId", "id")

@@ -74,6 +74,7 @@ def test_once_writes_one_report_per_identifier(spark, scratch):
 
 
 def test_edge_case_lines(spark, scratch):
+    # Made-up adjacency lines, each a rule of the token reading.
     lines = ["1 2 3", "1 4", "2 1 ", "3  1", " 4 1", "", "5", "6\t1\t2", "7 7 1 1", "07 1", "x 1", "8.5 1"]
     _write(scratch, "g.txt", lines)
     got = {r.id: r.connections for r in C.node_totals(read_lines(spark, scratch)).collect()}
@@ -81,6 +82,7 @@ def test_edge_case_lines(spark, scratch):
 
 
 def test_tie_goes_to_smaller_id_and_unnamed_winner_fails(spark, scratch):
+    # Made-up graph with a tie for first place whose winner has no name.
     _write(os.path.join(scratch, "graph"), "g.txt", ["20 1 2", "10 1 2", "9 1"])
     _write(os.path.join(scratch, "names"), "n.txt", ['20 "TWENTY"', '9 "NINE"'])
     lines = read_lines(spark, os.path.join(scratch, "graph"))
@@ -119,6 +121,7 @@ def test_empty_gate_fails_before_reading_files(spark, scratch):
 
 
 def test_names_file_parsing(spark, scratch):
+    # Made-up name lines covering quoting, missing and bad fields.
     _write(scratch, "n.txt", ['1 "ANN LEE/A"', "2 BOB RAY", 'zz "BAD"', "3", '8 ""', "", '9 "A ""THE"" B"'])
     got = [tuple(r) for r in read_names(spark, scratch).collect()]
     assert got == [(1, "ANN LEE/A"), (2, "BOB"), (None, "BAD"), (3, None), (8, None), (9, 'A "THE" B')]
