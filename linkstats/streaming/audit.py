@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkstats.functions.lines import line_tokens
-from linkstats.streaming.common import overwrite_batch
+from pyspark.sql import SparkSession
+
+from linkstats.functions.lines import line_tokens, utc_day
+from linkstats.streaming.common import latest_per_key, overwrite_batch, read_batches
 
 
 def hourly_tokens_stream(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
@@ -27,3 +29,28 @@ def start_hourly_tokens(lines: DataFrame, out: str, checkpoint: str, available_n
               .option("checkpointLocation", checkpoint).foreachBatch(overwrite_batch(out)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def start_landing_day_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Running lines and tokens per delivery (file_name, landed_at) and its UTC day.
+
+    The state holds one small row per delivery; late files count on the day they land and
+    nothing is dropped, so no watermark is set."""
+    per_delivery = lines.groupBy(utc_day("landed_at").alias("day"), "file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(line_tokens("value")).alias("tokens")
+    )
+    writer = (per_delivery.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(overwrite_batch(out)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def landing_day_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Lines, deliveries and tokens per UTC landing day from the running delivery counts."""
+    b = read_batches(spark, out)
+    if b is None:
+        return spark.createDataFrame([], "day date, lines bigint, files bigint, tokens bigint")
+    current = latest_per_key(b, ["day", "file_name", "landed_at"], ["lines", "tokens"])
+    return current.groupBy("day").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"), F.sum("tokens").alias("tokens")
+    )
