@@ -15,6 +15,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkstats.functions.launches import booster_family
+
 HELD_OUT_DAYS = 6
 
 
@@ -28,8 +30,6 @@ def _norm(c: str):
 
 
 def launch_features(df: DataFrame, with_mass: bool) -> DataFrame:
-    from linkstats.plans.launch_jobs import booster_family
-
     out = df.withColumns({
         "f_year": F.year("launch_date").cast("double"),
         "f_month": F.month("launch_date").cast("double"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from linkstats.functions.launches import booster_family
 from linkstats.operators import relational as R
 from linkstats.sources.tables import read_table
 
@@ -253,12 +254,6 @@ SELECT booster_version, count(*)::BIGINT AS flights, min(launch_date) AS first_d
 FROM launches GROUP BY 1"""
 
 
-def booster_family(col: str = "booster_version"):
-    """Booster version up to its last space; the whole value when it has none."""
-    c = F.col(col)
-    return F.when(F.instr(c, " ") > 0, F.regexp_extract(c, r"^(.*) ", 1)).otherwise(c)
-
-
 def success_rate_by_family_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing success rate per booster family and year over attempted landings."""
     outcome = F.col("landing__outcome")
