@@ -121,11 +121,26 @@ def test_manifest_encode_round_trips(spark, folder):
         assert keys == [k for k in ["jobname", "inputdatapath", "outputdatapath"] if k in keys]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 def test_manifest_inputs_strict(spark, folder):
+    """Brute force: decode every manifest with Python and check each input entry."""
+    import duckdb
+
     tables = os.path.join(data_root(), folder)
-    got = J.manifest_inputs_strict(spark, tables)
-    flat = J.manifest_datasets(spark, tables)
-    assert got.count() == flat.count()
-    bad = got.where("NOT is_valid AND (datasetid IS NOT NULL OR datasetpath IS NOT NULL)")
-    assert bad.count() == 0
+    got = sorted(map(tuple, J.manifest_inputs_strict(spark, tables).collect()), key=repr)
+    want = []
+    for name, doc in duckdb.sql(f"SELECT file_name, doc FROM '{tables}/manifests.parquet'").fetchall():
+        try:
+            pairs = json.loads(doc, object_pairs_hook=list)
+        except ValueError:
+            continue
+        if not isinstance(pairs, list) or (pairs and not isinstance(pairs[0], tuple)):
+            continue
+        inputs = dict(pairs).get("inputdatapath")
+        if not isinstance(inputs, list):
+            continue
+        for pos, el in enumerate(inputs):
+            ok = (isinstance(el, list) and [k for k, _ in el] == ["datasetid", "datasetpath"]
+                  and all(isinstance(v, str) for _, v in el))
+            want.append((name, pos, ok, el[0][1] if ok else None, el[1][1] if ok else None))
+    assert got == sorted(want, key=repr)
