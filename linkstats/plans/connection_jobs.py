@@ -151,7 +151,7 @@ def duplicate_name_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DUPLICATE_NAME_IDS_SQL = with_ctes(NAMES) + """
-SELECT id, count(*)::BIGINT AS lines, list_sort(list_distinct(list(name) FILTER (WHERE name IS NOT NULL))) AS names
+SELECT id, count(*)::BIGINT AS lines, coalesce(list_sort(list_distinct(list(name) FILTER (WHERE name IS NOT NULL))), []::VARCHAR[]) AS names
 FROM names WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
 
 
