@@ -28,3 +28,13 @@ JOBS = [
 def test_job_matches_expected_sql(spark, folder, job, sql):
     tables = os.path.join(data_root(), folder)
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_duplicate_ids_without_names_list_nothing(spark):
+    from linkstats.operators.connections import duplicate_name_ids
+
+    # Made-up parsed names: id 1 twice without a name, id 2 with two names, id 3 once.
+    names = spark.createDataFrame([(1, None), (1, None), (2, "B"), (2, "A"), (2, "B"), (3, "C"), (None, "X"),
+                                   (None, "Y")], "id int, name string")
+    got = {r.id: (r.lines, r.names) for r in duplicate_name_ids(names).collect()}
+    assert got == {1: (2, []), 2: (3, ["A", "B"])}
