@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from linkstats.functions.json_docs import MANIFEST_SCHEMA
 from linkstats.operators.documents import manifest_reason
 from linkstats.operators.relational import require_non_empty
-from linkstats.plans.report import ReportError, ReportSettings, find_winner, launch_site_gate, report_row
-from linkstats.sources.sinks import publish_once
+from pyspark.sql.types import StringType, StructField, StructType
+
+from linkstats.plans.report import REPORT_SCHEMA, ReportError, find_winner, launch_site_gate
+from linkstats.session import fresh_dir
+from linkstats.sources.sinks import publish_many
 from linkstats.sources.text import read_lines, read_names
 
 STATUS_SCHEMA = (
@@ -53,16 +56,21 @@ def launch_plan(manifests: DataFrame) -> DataFrame:
 
 
 def launch_all(spark: SparkSession, manifests: DataFrame, drivername: str, schemaname: str,
-               gate: Callable[[], DataFrame] | None = None) -> DataFrame:
+               gate: Callable[[], DataFrame] | None = None, staging_root: str | None = None) -> DataFrame:
     """Run every runnable manifest of ``manifests`` (``file_name, doc``) and return one
-    status row per manifest: ``ok``, the failed check, or why no report could be made."""
+    status row per manifest: ``ok``, the failed check, or why no report could be made.
+
+    All reports are written by one Spark job into ``staging_root`` (a new folder under
+    the checkpoint folder by default) and then renamed into each manifest's output
+    folder; a report already published for a manifest is left alone."""
+    staging_root = staging_root or fresh_dir(spark, "batch-launch-staging")
     if gate is not None:
         require_non_empty(gate(), "the launch gate query")
     # The plan is job metadata, one short row per manifest, read once on the driver to
     # start the jobs; the data of each job stays on the executors.
     plan = launch_plan(manifests).collect()
     winners: dict[tuple[str, str], tuple[int, str] | str] = {}
-    status = []
+    status, reports, targets = [], [], {}
     for row in plan:
         if row["reason"] is not None:
             status.append((row["file_name"], row["jobname"], row["reason"], None, None, row["outputdatapath"]))
@@ -77,10 +85,15 @@ def launch_all(spark: SparkSession, manifests: DataFrame, drivername: str, schem
         if isinstance(won, str):
             status.append((row["file_name"], row["jobname"], won, None, None, row["outputdatapath"]))
             continue
-        settings = ReportSettings(drivername, row["jobname"], row["file_name"], schemaname)
-        report = report_row(spark, won[0], won[1], settings)
-        publish_once(report, row["outputdatapath"], f"report-{_safe(row['file_name'])}.json")
+        file_key = _safe(row["file_name"])
+        if file_key not in targets:
+            targets[file_key] = row["outputdatapath"].rstrip("/") + f"/report-{file_key}.json"
+            entry = (won[0], won[1], drivername, row["jobname"], row["file_name"], schemaname)
+            reports.append((file_key, [entry]))
         status.append((row["file_name"], row["jobname"], "ok", won[0], won[1], row["outputdatapath"]))
+    if reports:
+        rows = spark.createDataFrame(reports, StructType([StructField("file_key", StringType())] + REPORT_SCHEMA.fields))
+        publish_many(rows, "file_key", targets, staging_root)
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 

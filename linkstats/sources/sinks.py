@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +60,38 @@ def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, p = _hadoop_fs(spark, path)
     fs.delete(p, True)
+
+
+def publish_many(df: DataFrame, key: str, targets: dict[str, str], staging_root: str, fmt: str = "json") -> list[str]:
+    """Write every group of ``df`` (by the string column ``key``) as one file, in one job,
+    and move each file to its own target path (``targets[key value]``).
+
+    Groups whose target already exists are skipped, and so are keys missing from
+    ``targets``. The rows are written under a hidden staging folder partitioned by key;
+    each group's single part file is then renamed into place, a metadata operation per
+    file. Keys should be plain ASCII; Spark writes other characters %XX-escaped in the
+    folder names, which are decoded here. Returns the keys this call published.
+    """
+    spark = df.sparkSession
+    todo = {k: t for k, t in targets.items() if not path_exists(spark, t)}
+    if not todo:
+        return []
+    staging = staging_root.rstrip("/") + f"/_staging-{uuid.uuid4().hex}"
+    wanted = df.where(df[key].isin(list(todo)))
+    wanted.repartition(key).write.partitionBy(key).format(fmt).save(staging)
+    fs, stage_path = _hadoop_fs(spark, staging)
+    published = []
+    for status in fs.listStatus(stage_path):
+        name = status.getPath().getName()
+        if not status.isDirectory() or "=" not in name:
+            continue
+        parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
+        k = unquote(name.split("=", 1)[1])
+        if len(parts) != 1 or k not in todo:
+            continue
+        _, target = _hadoop_fs(spark, todo[k])
+        fs.mkdirs(target.getParent())
+        if fs.rename(parts[0], target):
+            published.append(k)
+    fs.delete(stage_path, True)
+    return published
