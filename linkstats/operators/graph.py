@@ -245,8 +245,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("id", "rank")
 
 
-def triangle_counts(und: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``id, triangles``: triangles through each node.
+def triangles_and_degree(und: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id, degree, triangles``: distinct neighbours and triangles through each node.
 
     Edges are oriented from the endpoint of lower (degree, id) to the higher one, so
     every node keeps at most sqrt(2m) out-neighbours. Each oriented edge (u, v) meets the
@@ -275,16 +275,21 @@ def triangle_counts(und: DataFrame, nodes: DataFrame) -> DataFrame:
         .unionByName(common.select(F.explode("w").alias("id"), F.lit(1).cast("bigint").alias("t")))
     )
     per_node = credit.groupBy("id").agg(F.sum("t").alias("triangles"))
-    return nodes.join(per_node, "id", "left").select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
+    return nodes.join(per_node, "id", "left").join(deg, "id", "left").select(
+        "id",
+        F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"),
+        F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
+    )
+
+
+def triangle_counts(und: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id, triangles``: triangles through each node (see :func:`triangles_and_degree`)."""
+    return triangles_and_degree(und, nodes).select("id", "triangles")
 
 
 def clustering_coefficient(und: DataFrame, nodes: DataFrame) -> DataFrame:
     """``id, degree, triangles, coefficient`` (2t / (d(d-1)) when d >= 2, else null)."""
-    deg = undirected_degree(und)
-    tri = triangle_counts(und, nodes)
-    j = tri.join(deg, "id", "left").select(
-        "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"), "triangles"
-    )
+    j = triangles_and_degree(und, nodes)
     d = F.col("degree")
     coef = F.when(d >= 2, F.lit(2.0) * F.col("triangles") / (d * (d - 1)))
     return j.select("id", "degree", "triangles", coef.alias("coefficient"))
