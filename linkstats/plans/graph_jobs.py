@@ -148,3 +148,32 @@ def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact neighbours and estimated distinct heroes within two hops, for every hero."""
     und, nodes = _graph(spark, tables_dir)
     return G.approx_two_hop_reach(und, nodes)
+
+
+def hero_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per hero of the graph: smallest name, lines it starts and their tokens
+    (every line whose id is that number, '07' and '7' alike), true degree, component and
+    core number; the dimension table that dashboards join to."""
+    from linkstats.functions.lines import line_id, line_tokens, numeric_key
+    from linkstats.operators.connections import parse_names, smallest_names
+
+    und, nodes = _graph(spark, tables_dir)
+    lines = read_table(spark, tables_dir, "graph_lines")
+    per_key = lines.select(numeric_key(line_id("value")).alias("id"), line_tokens("value").alias("tokens")).where(
+        F.col("id").isNotNull()
+    ).groupBy("id").agg(F.count(F.lit(1)).alias("lines"), F.sum("tokens").alias("connections"))
+    names = smallest_names(parse_names(read_table(spark, tables_dir, "name_lines"))).withColumnRenamed("nkey", "id")
+    degree = G.undirected_degree(und)
+    component = G.connected_components(G.both_directions(und), nodes)
+    core = G.core_numbers(und, nodes)
+    return (
+        nodes.join(names, "id", "left").join(per_key, "id", "left").join(degree, "id", "left")
+        .join(component, "id", "left").join(core, "id", "left")
+        .select(
+            "id", "name",
+            F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+            F.coalesce("connections", F.lit(0)).cast("bigint").alias("connections"),
+            F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"),
+            "component", "core",
+        )
+    )

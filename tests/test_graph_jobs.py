@@ -181,3 +181,28 @@ def test_approx_two_hop_reach(spark, graph_case):
         errors.append(abs(got[n][1] - len(two)) / max(1, len(two)))
     assert max(errors) <= 0.08
     assert sum(errors) / len(errors) <= 0.02
+
+
+def test_hero_profile_agrees_with_its_parts(spark, small_dir):
+    from linkstats.plans import connection_jobs
+
+    rows = {r.id: r for r in J.hero_profile(spark, small_dir).collect()}
+    _, nodes = _graph(small_dir)
+    assert set(rows) == nodes
+    comps = {r.id: r.component for r in J.connected_components(spark, small_dir).collect()}
+    cores = {r.id: r.core for r in J.k_core_numbers(spark, small_dir).collect()}
+    degs = {r.id: r.degree for r in J.undirected_degree(spark, small_dir).collect()}
+    totals = {}
+    for r in connection_jobs.node_connection_totals(spark, small_dir).collect():
+        t = r.id
+        body = t[1:] if t[:1] in "+-" else t
+        if body.isdigit() and body.isascii():
+            totals[int(t)] = totals.get(int(t), 0) + r.connections
+    names = {}
+    for r in connection_jobs.hero_name_parse(spark, small_dir).collect():
+        if r.id is not None and r.name is not None:
+            names[r.id] = min(names.get(r.id, r.name), r.name)
+    for n, r in rows.items():
+        assert (r.component, r.core, r.degree) == (comps[n], cores[n], degs.get(n, 0))
+        assert r.connections == totals.get(n, 0)
+        assert r.name == names.get(n)
