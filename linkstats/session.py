@@ -29,3 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique, not yet existing folder under the checkpoint root."""
     return os.path.join(checkpoint_root(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage, so the
+    plans that read it several times do not recompute it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
