@@ -30,7 +30,7 @@ from linkstats.sources.tables import read_table
 
 BANDS, ROWS = 18, 4
 COMMON_SHARE = 0.01
-SHINGLES_AT_ONCE = 4_000_000
+SHINGLES_AT_ONCE = 2_000_000
 BROADCAST_IDS = 2_000_000
 BLOCK = 512
 COLUMNS_AT_ONCE = 8192
@@ -254,6 +254,14 @@ def block_links(members: DataFrame, items: DataFrame, threshold: float) -> DataF
     return written(placed.join(items, "doc_id").groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct(), "links")
 
 
+def first_classes(links: DataFrame) -> DataFrame:
+    """id and the smallest id within two links of it: enough to see that the members of a
+    bucket belong together, without following links to their ends."""
+    both = links.select("a", "b").union(links.select("b", "a"))
+    near = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b")).select("id", F.least("id", "b").alias("class"))
+    return near.join(near.select(F.col("id").alias("class"), F.col("class").alias("next")), "class", "left").select("id", F.coalesce("next", "class").alias("class"))
+
+
 def classes_of(links: DataFrame) -> DataFrame:
     """id and the smallest id linked to it, directly or through others."""
     both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a"))
@@ -293,12 +301,11 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
         texts = documents.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
         items = written(packed_sets(texts, rarity), "weighted-sets")
         links, leading = leader_links(members, items, threshold)
-        classes = classes_of(links)
+        known = first_classes(links)
         rest = members.join(leading.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        rest = rest.join(classes, rest["doc_id"] == classes["id"], "left").select("bucket", "doc_id", F.coalesce("class", "doc_id").alias("class_id"))
+        rest = rest.join(known, rest["doc_id"] == known["id"], "left").select("bucket", "doc_id", F.coalesce("class", "doc_id").alias("class_id"))
         rest = unsettled(rest)
-        if not rest.isEmpty():
-            classes = classes_of(links.unionByName(block_links(rest, items, threshold)))
+        classes = classes_of(links if rest.isEmpty() else links.unionByName(block_links(rest, items, threshold)))
     named = equal.select(*prints, "first_id")
     if classes is not None:
         named = named.join(classes, named["first_id"] == classes["id"], "left").select(*prints, F.coalesce("class", "first_id").alias("first_id"))

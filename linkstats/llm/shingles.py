@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 
 WIDTH = 5
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 19
 LAST_LETTER = 0x323B0
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNDO = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
