@@ -13,6 +13,7 @@ import hashlib
 import heapq
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -97,28 +98,30 @@ class BytePairs(dict):
         ids = self.merged(piece) if found < 0 else [found]
         if len(self) >= CACHED_TOKENS:
             self.clear()
-        packed = self[word] = np.array(ids, "<u4").tobytes()
+        packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
     def merged(self, piece: bytes) -> list[int]:
         """Merge the adjacent pair of lowest rank, the leftmost on ties, until none is in
         the vocabulary. ``after[i]`` is where the part that starts at i ends."""
-        size, rank = len(piece), self.ranks.get
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap = [(r, i, i + 2) for i in range(size - 1) if (r := rank(piece[i : i + 2])) is not None]
+        size, rank, push = len(piece), self.ranks.get, heapq.heappush
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        # a heap entry is one integer: rank, start and end of the merged part
+        bits = size.bit_length()
+        low, high = (1 << bits) - 1, 2 * bits
+        heap = [r << high | i << bits | i + 2 for i in range(size - 1) if (r := rank(piece[i : i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, left, end = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            left, end = entry >> bits & low, entry & low
             middle = after[left]
-            if middle < 0 or middle >= size or after[middle] != end:
+            if middle < 0 or middle >= end or after[middle] != end:
                 continue  # one of the two parts has been merged since
-            after[left], after[middle] = end, -1
-            if end < size:
-                before[end] = left
-                if (r := rank(piece[left : after[end]])) is not None:
-                    heapq.heappush(heap, (r, left, after[end]))
+            after[left], after[middle], before[end] = end, -1, left
+            if end < size and (r := rank(piece[left : after[end]])) is not None:
+                push(heap, r << high | left << bits | after[end])
             if left and (r := rank(piece[before[left] : end])) is not None:
-                heapq.heappush(heap, (r, before[left], end))
+                push(heap, r << high | before[left] << bits | end)
         ids, place = [], 0
         while place < size:
             ids.append(self.ranks[piece[place : after[place]]])
