@@ -27,8 +27,14 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_object(doc: Column | str) -> Column:
-    """True when the text is one complete JSON object (truncated text and arrays are not)."""
-    return F.json_object_keys(_col(doc)).isNotNull()
+    """True when the text is one complete JSON object. Truncated text and arrays are not,
+    nor is an object with anything but white space after it: Spark's parser stops at the
+    end of the first value, so the text must also parse as the only element of an array
+    and as the only field of an object, which no trailing text can satisfy together."""
+    c = _col(doc)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    field = F.json_object_keys(F.concat(F.lit('{"a":'), c, F.lit("}"))) == F.array(F.lit("a"))
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & field, F.lit(False))
 
 
 def json_type(doc: Column | str, path: str) -> Column:

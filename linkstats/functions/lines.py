@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written with an optional sign and decimal digits only.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -51,9 +51,10 @@ def edge_text(value: Column | str = "value") -> Column:
 
 
 def is_usable_edge_line(value: Column | str = "value") -> Column:
-    """True when the trimmed line is non-empty and holds only digits and spaces."""
+    """True when the trimmed line is non-empty and holds only digits and spaces, with no
+    number too long for a hero id of 64 bits."""
     t = edge_text(value)
-    return (F.length(t) > 0) & ~t.rlike("[^0-9 ]")
+    return (F.length(t) > 0) & ~t.rlike("[^0-9 ]|[0-9]{19}")
 
 
 def edge_tokens(value: Column | str = "value") -> Column:

@@ -218,7 +218,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     """``id, rank``: stationary PageRank with uniform teleport and dangling mass spread.
 
     ``edges`` are distinct directed ``src, dst`` pairs without self-loops. Rounds stop
-    when the largest relative change of any rank falls below ``tol``.
+    when the largest relative change of any rank falls below ``tol``; ranks that have not
+    settled after ``max_rounds`` are an error.
     """
     n = nodes.count()
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
@@ -241,8 +242,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         delta = nxt.select(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
         ranks = nxt.drop("old")
         if delta is None or delta < tol:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"PageRank has not settled to {tol} within {max_rounds} rounds")
 
 
 def triangles_and_degree(und: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -339,28 +340,35 @@ def core_numbers(und: DataFrame, nodes: DataFrame) -> DataFrame:
     return core
 
 
-def label_propagation(adj: DataFrame, nodes: DataFrame, rounds: int = 10) -> DataFrame:
-    """``id, community``: synchronous label propagation for a fixed number of rounds.
+def label_propagation(adj: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id, community``: label propagation until no node wants another label.
 
-    Each round a node takes the label most frequent among its neighbours (smallest label
-    on ties); labels are counted per (node, label) with a partial aggregation first.
+    A node wants the label most frequent among its neighbours, the smallest on ties, but
+    keeps its own if that is as frequent. Each round only a changing half of the nodes may
+    move, so that neighbours do not swap labels for ever. Labels are counted per
+    (node, label) with a partial aggregation first.
     """
     adj = _cut(adj.repartition("src"))
     tables = _Rounds(adj.sparkSession, "label-propagation")
     labels = tables.keep(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(rounds):
+    turn = 0
+    while True:
         offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
         counts = offered.groupBy("id", "label").agg(F.count(F.lit(1)).alias("k"))
-        best = counts.groupBy("id").agg(
-            F.max_by("label", F.struct(F.col("k"), -F.col("label"))).alias("best")
+        own = labels.withColumnRenamed("label", "own")
+        best = counts.join(own, "id").groupBy("id").agg(
+            F.max_by("label", F.struct("k", F.col("label") == F.col("own"), -F.col("label"))).alias("best")
         )
-        nxt = labels.join(best, "id", "left").select("id", F.coalesce("best", "label").alias("label"))
-        nxt = tables.keep(nxt)
-        same = nxt.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).isEmpty()
-        labels = nxt
-        if same:
-            break
-    return labels.select("id", F.col("label").alias("community"))
+        may_move = F.xxhash64("id", F.lit(turn)) % 2 == 0
+        wanted = labels.join(best, "id", "left").withColumn("best", F.coalesce("best", "label"))
+        wanted = tables.keep(wanted.select(
+            "id", F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label"),
+            (F.col("best") != F.col("label")).alias("unsettled"),
+        ))
+        labels = wanted.select("id", "label")
+        if wanted.where("unsettled").isEmpty():
+            return labels.withColumnRenamed("label", "community")
+        turn += 1
 
 
 def approx_two_hop_reach(und: DataFrame, nodes: DataFrame, lg_k: int = 12) -> DataFrame:

@@ -136,10 +136,10 @@ def k_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.core_numbers(und, nodes)
 
 
-def hero_communities(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
+def hero_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities of dense co-appearance by label propagation, with community sizes."""
     und, nodes = _graph(spark, tables_dir)
-    labels = G.label_propagation(G.both_directions(und), nodes, rounds)
+    labels = G.label_propagation(G.both_directions(und), nodes)
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "community").select("id", "community", "size")
 

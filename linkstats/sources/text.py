@@ -10,9 +10,10 @@ from linkstats.operators.connections import parse_names
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``value`` row per line of every text file under ``path`` (recursively).
 
-    The line terminator is removed; spaces, tabs and other characters stay as written.
+    Lines end at a newline, which is removed; carriage returns, spaces, tabs and other
+    characters stay as written.
     """
-    return spark.read.option("recursiveFileLookup", "true").text(path).select("value")
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select("value")
 
 
 def read_names(spark: SparkSession, path: str) -> DataFrame:

@@ -12,12 +12,15 @@ from linkstats.sources.text import read_lines, read_names
 
 SETTINGS = ReportSettings("none", "report", "run-1", "DEMO")
 
-# Invented adjacency lines with the neighbour counts of a ten-line example graph:
-# node 5986 has 142 neighbours (total 143), node 5985 has 19 (total 20).
-EXAMPLE_COUNTS = [(5988, 48), (5989, 40), (5982, 42), (5983, 14), (5980, 24), (5981, 17), (5986, 142),
-                  (5987, 81), (5984, 41), (5985, 19)]
-EXAMPLE_NAMES = ['1 "ANN LEE/A"', '2 "BOB"', '3 "CY"', '4 "DEE"', '5 "EVE"', '5983 "FIRST"', '5984 "SECOND"',
-                 '5985 "THIRD"', '5986 "VALINOR"', '5987 "FOURTH"']
+# A made-up graph: hero 71 wins with 143 tokens over two lines, one of which repeats
+# neighbours and lists the hero itself; 64 has 20; 88 has no name; 90 only a name.
+EXAMPLE_LINES = [
+    "64 " + " ".join(["71", "88"] * 9 + ["64"]),
+    "71 " + " ".join(str(n) for n in range(200, 300)),
+    "88 64",
+    "71 " + " ".join(["71"] * 11 + ["64"] * 30),
+]
+EXAMPLE_NAMES = ['90 "NO LINES"', '71 "QUILL, THE"', '64 "OSTRA/OS"']
 
 
 def _write(folder, name, lines):
@@ -27,8 +30,7 @@ def _write(folder, name, lines):
 
 
 def _example_graph(scratch):
-    lines = [" ".join([str(node)] + [str(1000 + i) for i in range(n)]) for node, n in EXAMPLE_COUNTS]
-    _write(os.path.join(scratch, "graph"), "graph.txt", lines)
+    _write(os.path.join(scratch, "graph"), "graph.txt", EXAMPLE_LINES)
     _write(os.path.join(scratch, "names"), "names.txt", EXAMPLE_NAMES)
 
 
@@ -43,13 +45,13 @@ def _manifest(scratch, inputs=None, output="out"):
 def test_example_graph_totals_and_winner(spark, scratch):
     _example_graph(scratch)
     totals = {r.id: r.connections for r in C.node_totals(read_lines(spark, os.path.join(scratch, "graph"))).collect()}
-    assert totals["5985"] == 20 and totals["5986"] == 143
+    assert totals == {"64": 20, "71": 143, "88": 2}
     row = run_report(spark, _manifest(scratch), SETTINGS).collect()[0]
     assert row.outputdata[0].asDict() == {
-        "connections": 143, "name": "VALINOR", "drivername": "none", "jobname": "report",
+        "connections": 143, "name": "QUILL, THE", "drivername": "none", "jobname": "report",
         "jobidentifier": "run-1", "schemaname": "DEMO"}
     back = read_reports(spark, os.path.join(scratch, "out")).collect()
-    assert [r.outputdata[0].name for r in back] == ["VALINOR"]
+    assert [r.outputdata[0].name for r in back] == ["QUILL, THE"]
 
 
 def test_each_run_appends_a_file(spark, scratch):
@@ -163,7 +165,7 @@ def test_batch_launch_runs_each_runnable_manifest_once(spark, scratch):
     for _ in range(2):
         status = {r.file_name: (r.status, r.connections, r.name)
                   for r in launch_folder(spark, folder, "none", "DEMO").collect()}
-    assert status == {"a.json": ("ok", 143, "VALINOR"), "b.json": ("ok", 143, "VALINOR"),
+    assert status == {"a.json": ("ok", 143, "QUILL, THE"), "b.json": ("ok", 143, "QUILL, THE"),
                       "c.json": ("too_few_inputs", None, None), "d.json": ("invalid_json", None, None)}
     reports = read_reports(spark, os.path.join(scratch, "out")).collect()
     assert sorted(r.outputdata[0].jobidentifier for r in reports) == ["a.json", "b.json"]
