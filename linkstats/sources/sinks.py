@@ -31,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def publish_once(df: DataFrame, folder: str, file_name: str, fmt: str = "json") -> bool:
     """Write ``df`` as the single file ``folder/file_name`` unless it already exists.
 
