@@ -5,13 +5,12 @@ only digits and spaces; the first number links to every later one. Every algorit
 a loop of joins and aggregations on the executors; the driver only decides when to stop,
 from one small action per round. Iterations cut their lineage with ``checkpoint()`` into
 the session's checkpoint folder, so a lost executor recomputes one round, not the loop.
-The edge table of a loop is hash-partitioned once on its join key before it is
-checkpointed; the checkpoint keeps that partitioning, so each round shuffles only the
-small per-node table and never the edges again.
+The edge table of a loop is shuffled once, before the first round (see :class:`_Edges`);
+each round moves only the small per-node table.
 
 Hub heroes linked to most others are the main hazard. Aggregations keyed by node always
-run a partial aggregation before the shuffle, joins on a hub key are split by adaptive
-execution's skew handling, and no step materialises the pairs of a node's neighbours.
+run a partial aggregation before the shuffle, a hub's edges are dealt to several slices,
+and no step materialises the pairs of a node's neighbours.
 """
 
 from __future__ import annotations
@@ -25,14 +24,45 @@ from linkstats.sources.sinks import delete_path
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
-
-    ``checkpoint()`` keeps the physical partitioning of ``df``, which is what the edge
-    tables, hash-partitioned on their join key, rely on."""
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+class _Edges:
+    """``src, dst`` rows that every round of a loop joins on ``src``, shuffled once.
+
+    The table is hash-partitioned on its join key and checkpointed with adaptive execution
+    off: only then does the checkpoint keep that partitioning, so that later joins move the
+    other side alone. As adaptive execution cannot split a hub without a shuffle, the edges
+    of a node with more than ``slice_rows`` of them are dealt to several slices, and what
+    the node sends goes to each slice. There is at most one such node per ``slice_rows``
+    edges, which bounds the table of hubs that is broadcast."""
+
+    def __init__(self, edges: DataFrame, slice_rows: int = 1_000_000):
+        conf = edges.sparkSession.conf
+        edges = _cut(edges)
+        self.degrees = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+        slices = F.ceil(F.col("degree") / slice_rows).cast("int").alias("slices")
+        self.hubs = _cut(self.degrees.where(F.col("degree") > slice_rows).select("id", slices))
+        place = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1))).cast("int").alias("slice")
+        sliced = edges.join(F.broadcast(self.hubs), edges["src"] == self.hubs["id"], "left").select("src", place, "dst")
+        adaptive = conf.get("spark.sql.adaptive.enabled")
+        conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            self.table = _cut(sliced.repartition(int(conf.get("spark.sql.shuffle.partitions")), "src", "slice"))
+        finally:
+            conf.set("spark.sql.adaptive.enabled", adaptive)
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """For every edge whose source is an ``id`` of ``values``: ``dst`` as ``id``, with
+        the further columns of ``values``."""
+        every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)).alias("slice")
+        carried = [c for c in values.columns if c != "id"]
+        spread = values.join(F.broadcast(self.hubs), "id", "left").select(F.col("id").alias("src"), *carried, every_slice)
+        return self.table.join(spread, ["src", "slice"]).select(F.col("dst").alias("id"), *carried)
+
+
 class _Rounds:
     """Per-round node tables of an iterative algorithm, written as Parquet under the
     shared checkpoint folder. Parquet gives the planner exact sizes, and a round's table
@@ -158,7 +188,7 @@ def bfs_hops(adj: DataFrame, start: int, stop_at: int | None = None) -> DataFram
     when the frontier is empty, or once ``stop_at`` is reached.
     """
     spark = adj.sparkSession
-    adj = _cut(adj.repartition("src"))
+    edges = _Edges(adj)
     frontier = _cut(spark.createDataFrame([(int(start), 0)], "id bigint, hops int"))
     levels = [frontier]
     hops = 0
@@ -167,7 +197,7 @@ def bfs_hops(adj: DataFrame, start: int, stop_at: int | None = None) -> DataFram
         visited = levels[0].select("id")
         for level in levels[1:]:
             visited = visited.unionByName(level.select("id"))
-        reached = frontier.join(adj, frontier["id"] == adj["src"]).select(F.col("dst").alias("id")).distinct()
+        reached = edges.send(frontier.select("id")).distinct()
         fresh = _cut(reached.join(visited, "id", "left_anti").withColumn("hops", F.lit(hops)))
         if fresh.isEmpty():
             break
@@ -186,19 +216,14 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Min-label propagation with pointer jumping: every round each node takes the
     smallest label among itself and its neighbours, then the label of its label. The
-    jump makes the number of rounds grow with the log of the diameter on paths. Once
-    fewer than a fifth of the labels change in a round, only nodes whose label changed
-    offer it to their neighbours, so late rounds move a small part of the edges.
+    jump makes the number of rounds grow with the log of the diameter on paths. Only nodes
+    whose label changed in the last round offer it to their neighbours.
     """
-    adj = _cut(adj.repartition("src"))
+    edges = _Edges(adj)
     rounds = _Rounds(adj.sparkSession, "components")
-    labels = rounds.keep(nodes.select("id", F.col("id").alias("label")))
-    n_nodes = labels.count()
-    senders, n_senders = labels, n_nodes
+    labels = senders = rounds.keep(nodes.select("id", F.col("id").alias("label")))
     while True:
-        source = labels if n_senders * 5 > n_nodes else senders
-        offered = adj.join(source, adj["src"] == source["id"]).select(F.col("dst").alias("id"), "label")
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        best = labels.unionByName(edges.send(senders)).groupBy("id").agg(F.min("label").alias("label"))
         hop = best.select(F.col("id").alias("lid"), F.col("label").alias("l2"))
         jumped = best.join(hop, best["label"] == hop["lid"], "left").select(
             "id", F.least("label", F.coalesce("l2", "label")).alias("label")
@@ -206,11 +231,9 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
         with_old = jumped.join(labels.withColumnRenamed("label", "old"), "id")
         new = rounds.keep(with_old)
         senders = new.where(F.col("label") < F.col("old")).select("id", "label")
-        n_senders = senders.count()
         labels = new.drop("old")
-        if n_senders == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+        if senders.isEmpty():
+            return labels.select("id", F.col("label").alias("component"))
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-6,
@@ -222,21 +245,16 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     settled after ``max_rounds`` are an error.
     """
     n = nodes.count()
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    wedges = edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    wedges = _cut(wedges.repartition("src"))
-    has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    base = nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    links = _Edges(edges)
     rounds = _Rounds(edges.sparkSession, "pagerank")
-    ranks = rounds.keep(base.withColumn("rank", F.lit(1.0 / n)))
+    ranks = rounds.keep(nodes.join(links.degrees, "id", "left").select("id", "degree", F.lit(1.0 / n).alias("rank")))
     for _ in range(max_rounds):
-        contrib = wedges.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("w")).alias("c")
-        )
-        dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        shares = ranks.where("degree is not null").select("id", (F.col("rank") / F.col("degree")).alias("share"))
+        contrib = links.send(shares).groupBy("id").agg(F.sum("share").alias("c"))
+        dangling = ranks.where("degree is null").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         new_rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))
-        nxt = ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
-            "id", "has_out", new_rank.alias("rank"), F.col("rank").alias("old")
+        nxt = ranks.join(contrib, "id", "left").select(
+            "id", "degree", new_rank.alias("rank"), F.col("rank").alias("old")
         )
         nxt = rounds.keep(nxt)
         delta = nxt.select(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
@@ -300,44 +318,25 @@ def core_numbers(und: DataFrame, nodes: DataFrame) -> DataFrame:
     """``id, core``: the largest k whose k-core holds the node.
 
     Starts from each node's degree and repeatedly lowers it to the h-index of its
-    neighbours' values, which converges to the core number. Once fewer than a fifth of
-    the values move in a round, only neighbours of nodes whose value changed are
-    recomputed, so late rounds touch a small part of the edges. The edge table holds both directions and is partitioned by
-    source once; joins with the round's small node tables never move it. Neighbour values
-    are counted per (node, value) with a map-side partial aggregation, so a hub's round
-    works on its distinct neighbour values, not on one row per neighbour.
+    neighbours' values, which converges to the core number. Neighbour values are counted per
+    (node, value) with a map-side partial aggregation, so a hub's round works on its distinct
+    neighbour values, not on one row per neighbour.
     """
-    und = _cut(und)
-    adj = _cut(both_directions(und).repartition("src"))
-    deg = undirected_degree(und)
+    edges = _Edges(both_directions(und))
     rounds = _Rounds(und.sparkSession, "k-core")
-    core = rounds.keep(nodes.join(deg, "id", "left").select("id", F.coalesce("degree", F.lit(0)).cast("int").alias("core")))
-    n_nodes = core.count()
-    active, n_active = core.select("id"), n_nodes
+    core = rounds.keep(nodes.join(edges.degrees, "id", "left").select("id", F.coalesce("degree", F.lit(0)).cast("int").alias("core")))
     while True:
-        values = core.select(F.col("id").alias("dst"), F.col("core").alias("c"))
-        if n_active * 5 > n_nodes:
-            # Most values moved: recomputing every node is cheaper than finding them.
-            vals = adj.join(values, "dst")
-        else:
-            touched = adj.join(active.select(F.col("id").alias("src")), "src", "left_semi").select(
-                F.col("dst").alias("src")).distinct()
-            vals = adj.join(touched, "src", "left_semi").join(values, "dst")
-        hist = vals.groupBy(F.col("src").alias("id"), "c").agg(F.count(F.lit(1)).alias("k"))
+        hist = edges.send(core.withColumnRenamed("core", "c")).groupBy("id", "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("id").orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, 0)
         h = hist.withColumn("at_least", F.sum("k").over(w)).groupBy("id").agg(
             F.max(F.least(F.col("c"), F.col("at_least"))).cast("int").alias("h")
         )
-        nxt = core.join(h, "id", "left").select(
+        nxt = rounds.keep(core.join(h, "id", "left").select(
             "id", F.least("core", F.coalesce("h", F.col("core"))).alias("core"), F.col("core").alias("old")
-        )
-        nxt = rounds.keep(nxt)
-        active = nxt.where(F.col("core") != F.col("old")).select("id")
-        n_active = active.count()
+        ))
         core = nxt.drop("old")
-        if n_active == 0:
-            break
-    return core
+        if nxt.where(F.col("core") != F.col("old")).isEmpty():
+            return core
 
 
 def label_propagation(adj: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -348,13 +347,12 @@ def label_propagation(adj: DataFrame, nodes: DataFrame) -> DataFrame:
     move, so that neighbours do not swap labels for ever. Labels are counted per
     (node, label) with a partial aggregation first.
     """
-    adj = _cut(adj.repartition("src"))
+    edges = _Edges(adj)
     tables = _Rounds(adj.sparkSession, "label-propagation")
     labels = tables.keep(nodes.select("id", F.col("id").alias("label")))
     turn = 0
     while True:
-        offered = adj.join(labels, adj["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        counts = offered.groupBy("id", "label").agg(F.count(F.lit(1)).alias("k"))
+        counts = edges.send(labels).groupBy("id", "label").agg(F.count(F.lit(1)).alias("k"))
         own = labels.withColumnRenamed("label", "own")
         best = counts.join(own, "id").groupBy("id").agg(
             F.max_by("label", F.struct("k", F.col("label") == F.col("own"), -F.col("label"))).alias("best")
@@ -381,12 +379,11 @@ def approx_two_hop_reach(und: DataFrame, nodes: DataFrame, lg_k: int = 12) -> Da
     neighbours that an exact count would need. ``lg_k`` sets the sketch size (relative
     error about 1.04 / sqrt(2 ** lg_k)).
     """
-    closed = both_directions(und).unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))
-    closed = _cut(closed.repartition("dst"))
-    sketches = closed.groupBy(F.col("src").alias("dst")).agg(F.hll_sketch_agg("dst", lg_k).alias("s"))
-    unions = closed.join(sketches, "dst").groupBy("src").agg(F.hll_union_agg("s").alias("u"))
+    closed = _Edges(both_directions(und).unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))))
+    sketches = closed.table.groupBy(F.col("src").alias("id")).agg(F.hll_sketch_agg("dst", lg_k).alias("s"))
+    unions = closed.send(sketches).groupBy("id").agg(F.hll_union_agg("s").alias("u"))
     deg = undirected_degree(und).withColumnRenamed("degree", "reach1")
-    est = unions.select(F.col("src").alias("id"), (F.hll_sketch_estimate("u") - 1).alias("reach2"))
+    est = unions.select("id", (F.hll_sketch_estimate("u") - 1).alias("reach2"))
     return nodes.join(deg, "id", "left").join(est, "id", "left").select(
         "id", F.coalesce("reach1", F.lit(0)).cast("bigint").alias("reach1"),
         F.greatest(F.coalesce("reach2", F.lit(0)), F.coalesce("reach1", F.lit(0))).cast("bigint").alias("reach2"),
