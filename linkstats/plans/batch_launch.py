@@ -18,6 +18,7 @@ import argparse
 import sys
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,8 @@ def launch_plan(manifests: DataFrame) -> DataFrame:
 def launch_all(spark: SparkSession, manifests: DataFrame, drivername: str, schemaname: str,
                gate: Callable[[], DataFrame] | None = None, staging_root: str | None = None) -> DataFrame:
     """Run every runnable manifest of ``manifests`` (``file_name, doc``) and return one
-    status row per manifest: ``ok``, the failed check, or why no report could be made.
+    status row per manifest: ``ok``, the failed check, ``missing_input`` where an input path does
+    not exist, or why no report could be made.
 
     All reports are written by one Spark job into ``staging_root`` (a new folder under
     the checkpoint folder by default) and then renamed into each manifest's output
@@ -81,6 +83,10 @@ def launch_all(spark: SparkSession, manifests: DataFrame, drivername: str, schem
                 winners[key] = find_winner(read_lines(spark, key[1]), read_names(spark, key[0]))
             except ReportError as err:
                 winners[key] = f"no_report: {err}"
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                winners[key] = "missing_input"
         won = winners[key]
         if isinstance(won, str):
             status.append((row["file_name"], row["jobname"], won, None, None, row["outputdatapath"]))

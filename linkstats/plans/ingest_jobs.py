@@ -76,24 +76,24 @@ def load_line_table(batch: DataFrame, table_path: str) -> None:
     """
     spark = batch.sparkSession
     rows = line_table_rows(batch)
+    file_days = rows.select("file_name", "day").distinct()
     index_path = table_path.rstrip("/") + "/" + FILE_DAYS
     if path_exists(spark, index_path):
         files = batch.select("file_name").distinct()
-        known = spark.read.parquet(index_path).join(files, "file_name", "left_semi")
+        known = spark.read.schema("file_name string, day date").parquet(index_path).join(files, "file_name", "left_semi")
+        file_days = file_days.join(known, ["file_name", "day"], "left_anti")
         # One date per calendar day at most: the partition list for pruning.
         days = [r["day"] for r in known.select("day").distinct().collect()]
         if days:
-            have = (spark.read.parquet(table_path).where(F.col("day").isin(days))
-                    .join(files, "file_name", "left_semi").select("file_name", "line_no"))
+            # With its schema given, a table that holds no row yet reads as empty.
+            have = (spark.read.schema(rows.select(*LINE_TABLE_COLUMNS).schema).parquet(table_path)
+                    .where(F.col("day").isin(days)).join(files, "file_name", "left_semi").select("file_name", "line_no"))
             rows = rows.join(have, ["file_name", "line_no"], "left_anti")
-    rows = rows.select(*LINE_TABLE_COLUMNS).persist()
-    try:
-        # The index is written first: a stop between the two writes leaves index entries
-        # for rows not yet written, which only makes the next load look in more days.
-        rows.select("file_name", "day").distinct().write.mode("append").parquet(index_path)
-        rows.write.mode("append").partitionBy("day").parquet(table_path)
-    finally:
-        rows.unpersist()
+    # The index is written first: a stop between the two writes leaves index entries for
+    # rows not yet written, which only makes the next load look in more days.
+    file_days.write.mode("append").parquet(index_path)
+    by_day = rows.select(*LINE_TABLE_COLUMNS).hint("rebalance", F.col("day"))
+    by_day.write.mode("append").partitionBy("day").parquet(table_path)
 
 
 def read_line_table(spark: SparkSession, table_path: str) -> DataFrame:

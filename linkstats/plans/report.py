@@ -11,12 +11,13 @@ Run it from the command line::
 
     python -m linkstats.plans.report --manifest path/to/manifest.json \
         --jobname report --jobidentifier run-1 --schemaname DEMO --drivername none \
-        [--gate-table path/to/launches.parquet] [--once]
+        [--gate-table path/to/launches.parquet | --gate-url jdbc:...] [--once]
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,8 +28,9 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from linkstats.operators import connections as C
 from linkstats.operators.relational import NoRecordsFoundError, distinct_values, require_non_empty
+from linkstats.sources.jdbc import Connection, read_query
 from linkstats.sources.manifests import job_inputs
-from linkstats.sources.sinks import append_table, publish_once
+from linkstats.sources.sinks import append_table, path_exists, publish_once
 from linkstats.sources.text import read_lines, read_names
 
 REPORT_ENTRY = StructType([
@@ -41,6 +43,8 @@ REPORT_ENTRY = StructType([
 ])
 REPORT_SCHEMA = StructType([StructField("outputdata", ArrayType(REPORT_ENTRY))])
 
+LAUNCH_SITES_QUERY = "SELECT DISTINCT launch_site FROM SCHEMA_NAME.LAUNCHES"
+
 
 class ReportError(RuntimeError):
     """Raised when no report can be made (empty graph, or a winner without a name)."""
@@ -103,17 +107,27 @@ def launch_site_gate(launches: DataFrame) -> Callable[[], DataFrame]:
     return lambda: distinct_values(launches, "launch_site")
 
 
+def database_gate(spark: SparkSession, conn: Connection, schemaname: str, query: str = LAUNCH_SITES_QUERY) -> Callable[[], DataFrame]:
+    """A gate that runs ``query`` inside a database, with the schema name put in."""
+    return lambda: read_query(spark, conn, query, schemaname)
+
+
 def run_report(spark: SparkSession, manifest_path: str, settings: ReportSettings,
                gate: Callable[[], DataFrame] | None = None, once: bool = False) -> DataFrame:
     """Run the whole job and return the report row it wrote (or found, with ``once``).
 
     With ``gate`` the job fails with NoRecordsFoundError before reading any file when the
     gate returns no row. With ``once`` the report is published as
-    ``report-<jobidentifier>.json`` and a rerun with the same identifier writes nothing.
+    ``report-<jobidentifier>.json``; if any run has committed a report with the same
+    identifier, that one is returned before the graph is read, and nothing is written.
     """
     if gate is not None:
         require_non_empty(gate(), "the launch gate query")
     inputs = job_inputs(spark, manifest_path)
+    if once:
+        committed = committed_report(spark, inputs.output_path, settings.jobidentifier)
+        if committed is not None:
+            return committed
     connections, name = find_winner(read_lines(spark, inputs.graph_path), read_names(spark, inputs.names_path))
     report = report_row(spark, connections, name, settings)
     if once:
@@ -128,6 +142,15 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).json(folder)
 
 
+def committed_report(spark: SparkSession, folder: str, jobidentifier: str) -> DataFrame | None:
+    """A report of this job identifier already under ``folder``, however it was written."""
+    if not path_exists(spark, folder):
+        return None
+    same = F.exists("outputdata", lambda entry: entry.getField("jobidentifier") == jobidentifier)
+    found = read_reports(spark, folder).where(same).limit(1).collect()
+    return spark.createDataFrame(found, REPORT_SCHEMA) if found else None
+
+
 def _safe_file_part(text: str) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_." else f"%{ord(ch):02X}" for ch in text)
 
@@ -140,12 +163,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--jobidentifier", required=True)
     parser.add_argument("--schemaname", required=True)
     parser.add_argument("--gate-table", help="Parquet launch table whose distinct sites gate the job")
+    parser.add_argument("--gate-url", help="JDBC address of a database whose query gates the job, through --drivername")
+    parser.add_argument("--gate-query", default=LAUNCH_SITES_QUERY, help="the query, with SCHEMA_NAME for --schemaname")
+    parser.add_argument("--gate-user")
+    parser.add_argument("--gate-password-variable", help="environment variable that holds the password")
     parser.add_argument("--once", action="store_true", help="skip when this job identifier was reported")
     args = parser.parse_args(argv)
     owned = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName(f"connections-report-{args.jobidentifier}").getOrCreate()
     try:
         gate = launch_site_gate(spark.read.parquet(args.gate_table)) if args.gate_table else None
+        if args.gate_url:
+            password = os.environ[args.gate_password_variable] if args.gate_password_variable else None
+            conn = Connection(args.gate_url, args.drivername, args.gate_user, password)
+            gate = database_gate(spark, conn, args.schemaname, args.gate_query)
         settings = ReportSettings(args.drivername, args.jobname, args.jobidentifier, args.schemaname)
         run_report(spark, args.manifest, settings, gate, once=args.once)
     except (ReportError, NoRecordsFoundError) as err:

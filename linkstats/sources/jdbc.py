@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from linkstats.operators.relational import require_non_empty
+from linkstats.session import materialize
 
 PLACEHOLDER = "SCHEMA_NAME"
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
@@ -50,8 +51,8 @@ def read_query(spark: SparkSession, conn: Connection, query: str, schema_name: s
 
     The whole query is sent to the database, so its SQL rules apply there. With a
     numeric ``partition_column`` and bounds, Spark opens ``partitions`` connections that
-    each read one range. With ``guard`` an empty result raises NoRecordsFoundError; the
-    check fetches at most one row.
+    each read one range. With ``guard`` the rows are stored in the checkpoint folder, so that
+    the database runs the query once, and an empty result raises NoRecordsFoundError.
     """
     sql = render_query(query, schema_name)
     reader = spark.read.format("jdbc").option("url", conn.url)
@@ -64,4 +65,4 @@ def read_query(spark: SparkSession, conn: Connection, query: str, schema_name: s
     else:
         reader = reader.option("query", sql)
     df = reader.load()
-    return require_non_empty(df, f"query {sql!r}") if guard else df
+    return require_non_empty(materialize(df), f"query {sql!r}") if guard else df
