@@ -1,8 +1,9 @@
 """Approximate aggregates computed in one pass with Spark's mergeable sketches.
 
-``approx_count_distinct`` is HyperLogLog++ (exact at small cardinalities, sparse
-registers beyond), ``percentile_approx`` a Greenwald-Khanna summary; both are combined
-on the map side, so a hot key sends one sketch per task, never its rows.
+Distinct counts per key use ``hll_sketch_agg``, whose sketch holds only a list of hashes
+while a key has few values, so a million small keys stay small; one overall count uses
+``approx_count_distinct``, percentiles a Greenwald-Khanna summary. All are combined on the
+map side, so a hot key sends one sketch per task, never its rows.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, alias: str = "estimate",
-                            rsd: float = DISTINCT_RSD) -> DataFrame:
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(alias))
+                            lg_k: int = 13) -> DataFrame:
+    """Estimated distinct non-null values of every key, with a relative standard error of
+    about 1.04 / sqrt(2 ** lg_k)."""
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("bigint").alias(alias))
 
 
 def approx_distinct(df: DataFrame, value: str, alias: str = "estimate", rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -36,10 +39,11 @@ def heavy_hitters(items: DataFrame, item: str, support: float) -> DataFrame:
     """Items whose frequency is at least ``support`` of all items, with their counts.
 
     The per-item counts are combined on the map side before the shuffle, so memory per
-    task is bounded by the distinct items it sees, and the total is a scalar subquery.
+    task is bounded by the distinct items it sees, and the total is the sum of the same
+    counts, whose shuffle Spark reuses, so the items are read once.
     Counts are exact, so every item at or above the threshold is reported with its true
     frequency and nothing below it is.
     """
     counts = items.groupBy(item).agg(F.count(F.lit(1)).alias("estimate"))
-    total = items.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("estimate")).scalar()
     return counts.where(F.col("estimate") >= F.lit(support) * total)
