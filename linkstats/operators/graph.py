@@ -388,3 +388,27 @@ def approx_two_hop_reach(und: DataFrame, nodes: DataFrame, lg_k: int = 12) -> Da
         "id", F.coalesce("reach1", F.lit(0)).cast("bigint").alias("reach1"),
         F.greatest(F.coalesce("reach2", F.lit(0)), F.coalesce("reach1", F.lit(0))).cast("bigint").alias("reach2"),
     )
+
+
+def distance_distribution(und: DataFrame, lg_k: int = 12) -> DataFrame:
+    """``hops, pairs_within``: about how many unordered pairs of different nodes are at most
+    1, 2, 3, ... hops apart, until no further pair is reached.
+
+    Every node has a HyperLogLog sketch of the nodes within the current distance, and a
+    round merges the sketches of its neighbours into it. One sketch moves per edge and
+    round; only one total per round reaches the driver. ``lg_k`` sets the relative error,
+    about 1.04 / sqrt(2 ** lg_k); the first row is exact."""
+    spark = und.sparkSession
+    links = _Edges(both_directions(und))
+    rounds = _Rounds(spark, "distances")
+    balls = rounds.keep(links.degrees.groupBy("id").agg(F.hll_sketch_agg("id", lg_k).alias("ball")))
+    nodes = reached = balls.count()
+    within: list[tuple[int, int]] = []
+    while nodes:
+        balls = rounds.keep(balls.unionByName(links.send(balls)).groupBy("id").agg(F.hll_union_agg("ball").alias("ball")))
+        total = balls.agg(F.sum(F.hll_sketch_estimate("ball"))).first()[0]
+        if total <= reached:
+            break
+        reached = total
+        within.append((len(within) + 1, (total - nodes) // 2 if within else links.table.count() // 2))
+    return spark.createDataFrame(within, "hops int, pairs_within bigint")

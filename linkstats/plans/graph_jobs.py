@@ -177,3 +177,8 @@ def hero_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             "component", "core",
         )
     )
+
+
+def graph_distance_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many pairs of heroes are within each number of hops, over the whole graph."""
+    return G.distance_distribution(G.undirected_edges(_lines(spark, tables_dir)))

@@ -12,6 +12,8 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from linkstats.functions.launches import booster_family
 from linkstats.operators import relational as R
+from linkstats.session import fresh_dir
+from linkstats.sources.sinks import replace_table
 from linkstats.sources.tables import read_table
 
 LAUNCH_COLUMNS = [
@@ -378,3 +380,49 @@ LAUNCH_VALUE_VARIANTS_SQL = (
     + ", ".join(VARIANT_COLUMNS)
     + " INTO NAME field VALUE value) WHERE value IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT value) > 1"
 )
+
+
+def curated_launches(launches: DataFrame) -> DataFrame:
+    """The launches with one spelling per text value, equal rows merged into one, and
+    ``copies``, the rows it stands for.
+
+    Values that are equal once trimmed and lower-cased take the commonest trimmed spelling
+    of their column, the smallest on ties. Equal rows are merged before the spellings are
+    looked up, and the spellings are written first, so that the planner knows their size
+    and decides whether a lookup needs a shuffle."""
+    spark = launches.sparkSession
+    rows = launches.groupBy(*LAUNCH_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    long = rows.unpivot(["copies"], VARIANT_COLUMNS, "field", "value").where(F.col("value").isNotNull())
+    spelt = long.groupBy("field", F.trim("value").alias("spelling")).agg(F.sum("copies").alias("rows"))
+    chosen = spelt.groupBy("field", F.lower("spelling").alias("key")).agg(
+        F.min_by("spelling", F.struct(-F.col("rows"), "spelling")).alias("chosen")
+    )
+    path = fresh_dir(spark, "launch-spellings")
+    chosen.write.parquet(path)
+    for field in VARIANT_COLUMNS:
+        of_field = spark.read.parquet(path).where(F.col("field") == field).select("key", "chosen")
+        joined = rows.join(of_field, F.lower(F.trim(field)) == of_field["key"], "left")
+        rows = joined.withColumn(field, F.col("chosen")).drop("key", "chosen")
+    return rows.groupBy(*LAUNCH_COLUMNS).agg(F.sum("copies").alias("copies"))
+
+
+def launch_table_curation(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Write the curated launch table and return it. ``table`` is its folder, a new one if
+    none is given; each run adds a version there, which replaces the earlier ones for
+    readers."""
+    return replace_table(curated_launches(_launches(spark, tables_dir)), table or fresh_dir(spark, "curated-launches"))
+
+
+LAUNCH_TABLE_CURATION_SQL = (
+    "WITH "
+    + ", ".join(
+        f"s_{c} AS (SELECT DISTINCT ON (lower(s)) lower(s) AS key, s FROM (SELECT trim({c}, ' ') AS s, count(*) AS n FROM launches "
+        f"WHERE {c} IS NOT NULL GROUP BY 1) ORDER BY lower(s), n DESC, s)"
+        for c in VARIANT_COLUMNS
+    )
+    + " SELECT "
+    + ", ".join(f"s_{c}.s AS {c}" if c in VARIANT_COLUMNS else f"l.{c}" for c in LAUNCH_COLUMNS)
+    + ", count(*)::BIGINT AS copies FROM launches l "
+    + " ".join(f"LEFT JOIN s_{c} ON s_{c}.key = lower(trim(l.{c}, ' '))" for c in VARIANT_COLUMNS)
+    + " GROUP BY ALL"
+)

@@ -15,11 +15,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     On a cluster this is the shared folder named in ``spark.checkpoint.dir``. Only when
-    the setting is absent (a local test session) a fresh local folder is created and
-    recorded in the session, so later calls agree.
+    the setting is absent in a local session a fresh local folder is created and recorded
+    in the session, so later calls agree. Off local mode its absence is an error, as
+    executors could not see such a folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="linkstats-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)

@@ -100,3 +100,34 @@ def publish_many(df: DataFrame, key: str, targets: dict[str, str], staging_root:
             published.append(k)
     fs.delete(stage_path, True)
     return published
+
+
+def newest_complete(spark: SparkSession, root: str, name: str, below: int | None = None) -> int | None:
+    """The highest n (under ``below``, if given) whose folder ``root/name=n`` was written to
+    the end."""
+    if not path_exists(spark, root):
+        return None
+    fs, p = _hadoop_fs(spark, root)
+    found = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    numbers = sorted((int(f.partition("=")[2]) for f in found if f.startswith(f"{name}=")), reverse=True)
+    done = (n for n in numbers if (below is None or n < below) and path_exists(spark, f"{root}/{name}={n}/_SUCCESS"))
+    return next(done, None)
+
+
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version of the table in the folder ``root`` and return it.
+
+    Readers of :func:`current_table` see the new version once it is complete, and the old
+    one until then. Earlier versions stay; whoever owns the folder decides how long."""
+    spark = df.sparkSession
+    newest = newest_complete(spark, root, "version")
+    version = 0 if newest is None else newest + 1
+    while path_exists(spark, f"{root}/version={version}"):  # left by a run that was stopped
+        version += 1
+    df.write.parquet(f"{root}/version={version}")
+    return current_table(spark, root)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`replace_table`."""
+    return spark.read.parquet(f"{root}/version={newest_complete(spark, root, 'version')}")

@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import SparkSession
 
 from linkstats.functions.lines import line_tokens, utc_day
-from linkstats.streaming.common import latest_per_key, overwrite_batch, read_batches
+from linkstats.streaming.common import current_rows, overwrite_batch, upsert_batch
+
+DELIVERY = ["day", "file_name", "landed_at"]
 
 
 def hourly_tokens_stream(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
@@ -40,17 +42,16 @@ def start_landing_day_counts(lines: DataFrame, out: str, checkpoint: str, availa
         F.count(F.lit(1)).alias("lines"), F.sum(line_tokens("value")).alias("tokens")
     )
     writer = (per_delivery.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(overwrite_batch(out)))
+              .foreachBatch(upsert_batch(out, DELIVERY, ["lines", "tokens"])))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def landing_day_counts(spark: SparkSession, out: str) -> DataFrame:
     """Lines, deliveries and tokens per UTC landing day from the running delivery counts."""
-    b = read_batches(spark, out)
-    if b is None:
+    current = current_rows(spark, out, DELIVERY, ["lines", "tokens"])
+    if current is None:
         return spark.createDataFrame([], "day date, lines bigint, files bigint, tokens bigint")
-    current = latest_per_key(b, ["day", "file_name", "landed_at"], ["lines", "tokens"])
     return current.groupBy("day").agg(
         F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"), F.sum("tokens").alias("tokens")
     )

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkstats.functions.json_docs import USER_SCHEMA, read_lenient
 from linkstats.functions.records import is_blank, parse_name_line
 from linkstats.operators.documents import latest_per_id
-from linkstats.streaming.common import batch_path, read_batches
+from linkstats.streaming.common import batch_path, current_rows, read_batches, upsert_batch
 
 USERS_COLUMNS = ["file_name", "line_no", "id", "name", "email", "addresses"]
 
@@ -60,36 +60,46 @@ def users_table(spark: SparkSession, out: str) -> DataFrame:
     return b.select(*USERS_COLUMNS)
 
 
+NAME_COLUMNS = ["name", "file_name", "line_no", "versions"]
+
+
 def merge_name_batch(lines: DataFrame, state: str, batch_id: int) -> None:
-    """Add one batch of name lines to the names state folder.
+    """Upsert one batch of name lines into the names table in the folder ``state``.
 
-    Lines with an id are logged once per (file_name, line_no): lines already logged by
-    another batch are dropped with an anti join, so replaying a batch or resending a
-    file changes nothing. Lines without an id go to ``rejected``.
+    A line counts once per (file_name, line_no): the batch's lines are compared with the
+    log of earlier ones, of which only files in the batch's range of names are read, so
+    replaying a batch or resending a file changes nothing. The ids of the new lines are then
+    merged with their current rows, and only those rows are written. Lines without an id go
+    to ``rejected``.
     """
     spark = lines.sparkSession
     parsed = lines.where(~is_blank("value")).select(
         "file_name", "line_no", "value", parse_name_line("value").alias("n")
     ).select("file_name", "line_no", "value", "n.id", "n.name")
     accepted = parsed.where(F.col("id").isNotNull()).dropDuplicates(["file_name", "line_no"])
-    log = read_batches(spark, os.path.join(state, "lines"))
+    log_folder, table = os.path.join(state, "lines"), os.path.join(state, "names")
+    log = read_batches(spark, log_folder)
     if log is not None:
-        seen = log.where(F.col("batch_id") != batch_id).select("file_name", "line_no")
-        accepted = accepted.join(seen, ["file_name", "line_no"], "left_anti")
-    accepted.select("file_name", "line_no", "id", "name").write.mode("overwrite").parquet(
-        batch_path(os.path.join(state, "lines"), batch_id)
-    )
+        first, last = lines.agg(F.min("file_name"), F.max("file_name")).first()
+        seen = log.where((F.col("batch_id") != batch_id) & F.col("file_name").between(first, last))
+        accepted = accepted.join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    accepted.select("file_name", "line_no", "id", "name").write.mode("overwrite").parquet(batch_path(log_folder, batch_id))
     parsed.where(F.col("id").isNull()).select("file_name", "line_no", "value").write.mode("overwrite").parquet(
         batch_path(os.path.join(state, "rejected"), batch_id)
     )
+    fresh = latest_per_id(spark.read.parquet(batch_path(log_folder, batch_id)), "id", ["file_name", "line_no"], NAME_COLUMNS[:3], "versions")
+    current = current_rows(spark, table, ["id"], NAME_COLUMNS, before=batch_id)
+    if current is not None:
+        both = fresh.unionByName(current.join(fresh.select("id"), "id", "left_semi"))
+        latest = F.max_by(F.struct("name", "file_name", "line_no"), F.struct("file_name", "line_no")).alias("v")
+        fresh = both.groupBy("id").agg(latest, F.sum("versions").alias("versions")).select("id", "v.*", "versions")
+    upsert_batch(table, ["id"], NAME_COLUMNS)(fresh, batch_id)
 
 
 def names_table(spark: SparkSession, state: str) -> DataFrame:
     """One row per id: name, file_name and line_no of its last line, and its versions."""
-    log = read_batches(spark, os.path.join(state, "lines"))
-    if log is None:
-        return spark.createDataFrame([], "id int, name string, file_name string, line_no int, versions bigint")
-    return latest_per_id(log, "id", ["file_name", "line_no"], ["name", "file_name", "line_no"], "versions")
+    rows = current_rows(spark, os.path.join(state, "names"), ["id"], NAME_COLUMNS)
+    return spark.createDataFrame([], "id int, name string, file_name string, line_no int, versions bigint") if rows is None else rows
 
 
 def start_name_merge(lines: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

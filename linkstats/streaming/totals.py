@@ -2,8 +2,8 @@
 
 The totals are a streaming aggregation in update mode: Spark keeps each hero's running
 total in the state store of the checkpoint, and every micro-batch emits only the heroes
-it changed. Those rows are written per batch; the current total of a hero is its row
-from the latest batch. Token counts are positive, so totals only grow, and the running
+it changed. Those rows are written per batch and folded into a snapshot now and then; the
+current total of a hero is its latest row. Token counts are positive, so totals only grow, and the running
 top is the best of the previous top and the heroes changed in the batch.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkstats.functions.lines import line_id, line_tokens
-from linkstats.streaming.common import batch_path, latest_per_key, overwrite_batch, read_batches
+from linkstats.streaming.common import batch_path, current_rows, read_batches, upsert_batch
 
 
 def totals_stream(lines: DataFrame, dedup: bool = False) -> DataFrame:
@@ -29,22 +29,24 @@ def totals_stream(lines: DataFrame, dedup: bool = False) -> DataFrame:
     return tokens.groupBy("id").agg(*aggs)
 
 
+def total_columns(dedup: bool) -> list[str]:
+    return ["connections", "lines"] if dedup else ["connections"]
+
+
 def start_totals(lines: DataFrame, out: str, checkpoint: str, dedup: bool = False,
-                 available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Start the totals query; its changed rows go to ``out/batch_id=<n>``."""
+                 available_now: bool = True, interval: str = "1 minute", snapshot_every: int = 20) -> StreamingQuery:
+    """Start the totals query, which keeps the totals table under ``out``."""
     writer = (totals_stream(lines, dedup).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(overwrite_batch(out)))
+              .option("checkpointLocation", checkpoint).foreachBatch(upsert_batch(out, ["id"], total_columns(dedup), snapshot_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def current_totals(spark: SparkSession, out: str, dedup: bool = False) -> DataFrame:
     """The totals table: every hero's latest running total."""
-    batches = read_batches(spark, out)
-    cols = ["connections", "lines"] if dedup else ["connections"]
-    if batches is None:
-        return spark.createDataFrame([], "id string, " + ", ".join(f"{c} bigint" for c in cols))
-    return latest_per_key(batches, "id", cols)
+    cols = total_columns(dedup)
+    rows = current_rows(spark, out, ["id"], cols)
+    return spark.createDataFrame([], "id string, " + ", ".join(f"{c} bigint" for c in cols)) if rows is None else rows
 
 
 def _top_writer(out: str):

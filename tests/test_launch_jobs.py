@@ -4,6 +4,7 @@ import pytest
 
 from linkstats.operators.relational import MissingColumnError, NoRecordsFoundError, conform_schema, require_non_empty
 from linkstats.plans import launch_jobs as J
+from linkstats.sources.sinks import current_table
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -28,6 +29,7 @@ JOBS = [
     (J.monthly_payload_rollup, J.MONTHLY_PAYLOAD_ROLLUP_SQL),
     (J.site_outcome_matrix, J.SITE_OUTCOME_MATRIX_SQL),
     (J.launch_value_variants, J.LAUNCH_VALUE_VARIANTS_SQL),
+    (J.launch_table_curation, J.LAUNCH_TABLE_CURATION_SQL),
 ]
 
 
@@ -85,3 +87,12 @@ def test_streaks_across_days(spark):
     got = {r.site: (r.longest_streak, r.streak_start) for r in
            longest_runs(df, "site", "day", [F.col("k")], F.col("ok")).collect()}
     assert got == {"A": (4, 3), "B": (0, None), "C": (2, 1)}
+
+
+def test_a_rerun_replaces_the_curated_table(spark, odd_dir, scratch):
+    table = os.path.join(scratch, "launches")
+    first = J.launch_table_curation(spark, odd_dir, table)
+    again = J.curated_launches(first.drop("copies"))
+    assert again.count() == first.count() and again.where("copies > 1").isEmpty()
+    J.launch_table_curation(spark, odd_dir, table)
+    assert current_table(spark, table).count() == first.count()
