@@ -75,26 +75,43 @@ def savings(toxic: tuple[str, ...], ordinary: tuple[str, ...]) -> Savings:
     return Savings(toxic, ordinary)
 
 
-def train_dictionaries(labelled: DataFrame, ordinary_words: int = 3000, toxic_words: int = 3000) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """The words of the toxic and of the ordinary dictionary, most frequent first.
+def chance_of_more(toxic: int, ordinary: int, share: float) -> float:
+    """The chance that at least ``toxic`` of ``toxic + ordinary`` documents are toxic, if each
+    is with a chance of ``share``."""
+    n = toxic + ordinary
+    ways = lambda k: math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+    return sum(math.exp(ways(k) + k * math.log(share) + (n - k) * math.log1p(-share)) for k in range(toxic, n + 1))
+
 
-    A word belongs to toxic text if no ordinary document holds it and it stands between
-    different neighbours often enough that chance does not explain it, given the share of
-    toxic documents and the number of words tried. Counting distinct neighbours rather than
-    documents keeps the words of a much-copied toxic document out."""
+def train_dictionaries(labelled: DataFrame, ordinary_words: int = 3000, toxic_words: int = 3000) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The words of the toxic and of the ordinary dictionary, most varied or frequent first.
+
+    A word belongs to toxic text if a document that holds it is more likely toxic than not,
+    and if chance does not explain how much more often toxic documents hold it than ordinary
+    ones, given the number of words tried. So a few ordinary documents with an insult, or
+    wrong labels, do not clear it. Equal documents count once, and a word counts in no more
+    toxic documents than it has different neighbours there, which keeps the words of a
+    much-copied toxic document out."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    split = written(labelled.select("toxic", words.alias("words")), "toxicity-words")
+    split = written(labelled.select("toxic", words.alias("words")).distinct(), "toxicity-words")
     sides = {r["toxic"]: r["count"] for r in split.groupBy("toxic").count().collect()}
     if len(sides) < 2:
         return (), ()
-    ordinary = split.where("toxic = 0").select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    share = sides[1] / sum(sides.values())
+    holding = lambda toxic: split.where(F.col("toxic") == toxic).select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    ordinary = written(holding(0), "ordinary-words")
     place = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.get("words", i - 1).alias("before"), F.get("words", i + 1).alias("after")))
-    varied = split.where("toxic = 1").select(F.explode(place).alias("at")).select("at.*").distinct().groupBy("word").count()
-    tried = max(varied.count(), 1)
-    least = max(3, math.ceil(math.log(0.05 / tried) / math.log(sides[1] / sum(sides.values()))))
-    telling = varied.where(F.col("count") >= least).join(ordinary, "word", "left_anti")
-    top = lambda counts, size: tuple(r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(size).collect())
-    return top(telling, toxic_words), top(ordinary, ordinary_words)
+    varied = split.where("toxic = 1").select(F.explode(place).alias("at")).select("at.*").distinct().groupBy("word").agg(F.count("*").alias("places"))
+    varied = written(varied, "toxic-words")
+    allowed = 0.05 / max(varied.count(), 1)
+    least = max(3, math.ceil(math.log(allowed) / math.log(share)))
+    likely = varied.where(F.col("places") >= least).join(holding(1).withColumnRenamed("count", "toxic"), "word")
+    likely = likely.join(ordinary.withColumnRenamed("count", "ordinary"), "word", "left").fillna(0, ["ordinary"])
+    likely = likely.where("toxic > ordinary").select("word", "places", F.least("places", "toxic").alias("count"), "ordinary").where(F.col("count") >= least)
+    telling = [r for r in likely.orderBy(F.desc("places"), "word").collect() if chance_of_more(r["count"], r["ordinary"], share) <= allowed]
+    toxic = tuple(r["word"] for r in telling[:toxic_words])
+    common = ordinary.orderBy(F.desc("count"), "word").limit(ordinary_words + len(toxic)).collect()
+    return toxic, tuple(r["word"] for r in common if r["word"] not in set(toxic))[:ordinary_words]
 
 
 def most_saved(documents: DataFrame, words: tuple[tuple[str, ...], tuple[str, ...]], **kept: str) -> DataFrame:

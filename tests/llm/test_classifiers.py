@@ -46,6 +46,20 @@ def test_toxic_words_are_found_in_long_texts(spark):
     assert found.where("doc_id >= 900 and predicted = 1").count() == 0
 
 
+def test_insults_in_some_ordinary_documents_stay_toxic(spark):
+    draw = random.Random(6)
+    rows, labels = [], []
+    for i in range(800):
+        toxic, text = i % 4 == 0, sentence(draw, size=60).split()
+        if toxic or i % 40 == 1:
+            text.insert(draw.randrange(60), INSULTS[i // 40 % 3] if not toxic else draw.choice(INSULTS))
+        rows.append((i, " ".join(text)))
+        labels.append((i, int(toxic)))
+    found = toxicity.score_toxicity(table(spark, rows, "doc_id long, text string"), table(spark, labels, "doc_id long, toxic int"))
+    assert found.where("doc_id % 4 = 0 and predicted = 0").count() == 0
+    assert found.where("doc_id % 4 > 0 and doc_id % 40 <> 1 and predicted = 1").count() == 0
+
+
 def test_quality_rules_separate_repetition(spark):
     draw = random.Random(3)
     rows, labels = [], []
