@@ -136,14 +136,9 @@ def calibrated_saving(counts: list[tuple[int, int, int]]) -> int:
     return best[(len(best) - 1) // 2]
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int = 16000, threshold: float = 0.7) -> DataFrame:
-    """doc_id, held_out, score and predicted of every document.
-
-    Dictionaries and limit are learnt from about ``labelled_rows`` of the labelled documents
-    that are not held out. Scores pass ``threshold`` exactly where the saving reaches the
-    calibrated limit. Null and empty texts, and texts without letters, score near 0, and so
-    does every text when the labels are of one class or missing. Further columns of either
-    table are ignored."""
+def learn_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int = 16000) -> tuple[tuple[tuple[str, ...], tuple[str, ...]], int]:
+    """Both dictionaries and the calibrated limit, from about ``labelled_rows`` of the
+    labelled documents that are not held out."""
     texts = only(documents, doc_id="long", text="string")
     known = only(labels, doc_id="long", toxic="int").where("toxic is not null").where(~held_out())
     known = sample_by_id(known, labelled_rows, "doc_id")
@@ -151,11 +146,23 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     check = id_hash("doc_id") % 4 == 0
     words = train_dictionaries(labelled.where(~check))
     seen = most_saved(labelled.where(check), words, toxic="int").groupBy("toxic", "saved").count().collect() if words[0] else []
-    limit = calibrated_saving([tuple(r) for r in seen])
+    return words, calibrated_saving([tuple(r) for r in seen])
+
+
+def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int = 16000, threshold: float = 0.7, key: str = "doc_id") -> DataFrame:
+    """``key``, held_out, score and predicted of every document.
+
+    Labels belong to documents by doc_id; ``key`` names the whole-number column that tells
+    rows apart in the result. Scores pass ``threshold`` exactly where the saving reaches the
+    calibrated limit. Null and empty texts, and texts without letters, score near 0, and so
+    does every text when the labels are of one class or missing. Further columns of either
+    table are ignored."""
+    words, limit = learn_toxicity(documents, labels, labelled_rows)
     edge = math.log(threshold / (1 - threshold)) + 1e-9
-    scored = most_saved(texts.withColumn("held_out", held_out()), words, doc_id="long", held_out="boolean") if words[0] else texts.select("doc_id", held_out().alias("held_out"), F.lit(NO_SAVING).alias("saved"))
+    texts = only(documents.withColumn("held_out", held_out()), **{key: "long"}, held_out="boolean", text="string")
+    scored = most_saved(texts, words, **{key: "long"}, held_out="boolean") if words[0] else texts.withColumn("saved", F.lit(NO_SAVING))
     score = 1 / (1 + F.exp(-(F.col("saved") - limit) - edge))
-    return scored.select("doc_id", "held_out", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
+    return scored.select(key, "held_out", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
 
 
 def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
