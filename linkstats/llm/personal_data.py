@@ -102,9 +102,18 @@ HEX = re.compile(r"[0-9a-fA-F]{8,}\Z")
 LONG_NUMBER = re.compile(r"[0-9][0-9().-]{5,}[0-9]\Z")
 SHORT_NUMBER = re.compile(r"[0-9]{1,4}(?:[.,:/%-][0-9]{1,4})*%?\Z")
 TRIGGER = re.compile("[0-9@=]")
+VALUE = re.compile("[0-9@]")
 EDGE = "\"'`.,;:!?()[]{}<>*$%&#|"
+#: What can be a value of its own: an address up to its query, a chain of hexadecimal groups,
+#: or what stands between quotes, commas, colons, & and =. Equals signs that no value follows
+#: pad the value before them.
+PART = re.compile(
+    r"""[A-Za-z][A-Za-z0-9+.-]{0,20}://[^\s"'`,&=?]+"""
+    r"""|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![0-9A-Za-z:=])"""
+    r"""|[^\s"'`,:&=]+(?:={1,2}(?=["'`]*(?:[\s,:;&.)}\]]|\Z)))?"""
+)
+NAME = re.compile(r"""[^\s"'`,:;&=?(){}\[\]<>]+\Z""")
 YES, NO, ABSTAIN = "1", "0", "-"
-LONGEST = 200
 
 
 def votes(word: str, name: str, joined_by: str) -> str:
@@ -124,9 +133,10 @@ def votes(word: str, name: str, joined_by: str) -> str:
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, str]]:
-    """(start, end, votes and shape) of every word with a digit, an @ or an equals sign that
-    no fixed span touches. Words over ``LONGEST`` characters are data, not identifiers."""
-    place = next_taken = 0
+    """(start, end, votes and shape) of every value that holds a digit or an @, or follows an
+    equals sign, and that no fixed span touches. A run without white space, such as a query
+    string or compact JSON, can hold many."""
+    place = next_taken = last = 0
     taken = sorted(taken)
     while found := TRIGGER.search(text, place):
         start = found.start()
@@ -136,22 +146,23 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, str]]:
         while end < len(text) and not text[end].isspace():
             end += 1
         place = end
-        value = start + text.rfind("=", start, end) - start + 1 if "=" in text[start:end] else start
-        word = text[value:end]
-        left = value + len(word) - len(word.lstrip(EDGE))
-        word = word.strip(EDGE)
-        right = left + len(word)
-        if not word or len(word) > LONGEST:
-            continue
-        while next_taken < len(taken) and taken[next_taken][1] <= left:
-            next_taken += 1
-        if next_taken < len(taken) and taken[next_taken][0] < right:
-            continue
-        before = text[max(0, left - 40) : left].rstrip(EDGE + " ")
-        sign = before[-1:]
-        name = before.rstrip("=: ").rpartition(" ")[2].rpartition("\n")[2].strip(EDGE).lower()
-        digits = sum(map(str.isdigit, word))
-        yield left, right, f"{votes(word, name, sign)}{min(len(word) // 6, 6)}{4 * digits // len(word)}"
+        for part in PART.finditer(text, start, end):
+            word = part[0]
+            left = part.start() + len(word) - len(word.lstrip(EDGE))
+            word = word.strip(EDGE)
+            right = left + len(word)
+            between = text[max(last, left - 40) : left].rstrip(EDGE + " ")
+            last = part.end() if VALUE.search(word) else part.start() + len(part[0].rstrip("="))
+            if not word or between[-1:] != "=" and not VALUE.search(word):
+                continue
+            while next_taken < len(taken) and taken[next_taken][1] <= left:
+                next_taken += 1
+            if next_taken < len(taken) and taken[next_taken][0] < right:
+                continue
+            name = NAME.search(text[max(0, left - 40) : left].rstrip(EDGE + "= "))
+            digits = sum(map(str.isdigit, word))
+            shape = f"{min(len(word) // 6, 6)}{4 * digits // len(word)}"
+            yield left, right, votes(word, name[0].strip(EDGE).lower() if name else "", between[-1:]) + shape
 
 
 def reliabilities(patterns: list[str], counts: np.ndarray, rounds: int = 100) -> np.ndarray:

@@ -43,6 +43,33 @@ def test_fixed_spans_equal_the_plain_patterns(text):
     assert pd_.joined(pd_.fixed_spans(text)) == plain_spans(text)
 
 
+def test_every_value_of_a_run_is_judged():
+    # made-up secrets
+    long = "9f8aB7" * 50
+    texts = {
+        'token="QWxhZGRpbjpvcGVuIHNlc2FtZQ1==" set': ["QWxhZGRpbjpvcGVuIHNlc2FtZQ1=="],
+        "see http://a.example/x7?api_key=9f8a7b6c5d4e3f2a&lang=en now": ["http://a.example/x7", "9f8a7b6c5d4e3f2a", "en"],
+        '{"id":7,"key":"' + long + '","b":[1]}': ["7", long, "1"],
+        "token = 'ab12' " + long: ["ab12", long],
+        "at 00:1A:2b:3C:4D:5E": ["00:1A:2b:3C:4D:5E"],
+    }
+    for text, values in texts.items():
+        found = [text[start:end] for start, end, _ in pd_.candidates(text, [])]
+        assert [v for v in values if v not in found] == [], found
+    assert [s[4] for _, _, s in pd_.candidates("?lang=e1&api_key=9f8a7b6c5d4e", [])] == ["-", "1"]
+    assert [s[4:7:2] for _, _, s in pd_.candidates("password= 9f8a7b6c5d4e", [])] == ["11"]
+
+
+def test_secrets_with_padding_and_in_queries_are_reported(spark):
+    # made-up secrets
+    secrets = [hashlib.sha256(str(i).encode()).hexdigest()[:24] for i in range(60)]
+    forms = ['token="{}=="', "http://a.example/?api_key={}&lang=en", '{{"id":7,"token":"{}","more":"' + "x" * 200 + '"}}']
+    texts = [f"On page {i} of 12 we saw " + forms[i % 3].format(s) for i, s in enumerate(secrets)]
+    for row in pd_.find_personal_data(documents(spark, texts)).collect():
+        text = texts[row["doc_id"]]
+        assert any(secrets[row["doc_id"]] in text[s["start"] : s["end"]] for s in row["spans"]), text
+
+
 def test_null_and_repeated_rows(spark):
     rows = pd_.find_personal_data(documents(spark, [*TEXTS, None, TEXTS[0]])).orderBy("doc_id").collect()
     assert [r["base_sha256"] for r in rows] == [hashlib.sha256(plain_spans(t or "").encode()).hexdigest() for t in [*TEXTS, None, TEXTS[0]]]
