@@ -5,12 +5,15 @@ tags of each line. Lines rich in text and poor in tags are content: the ratio of
 tags is smoothed with a Gaussian over neighbouring lines, and lines above a threshold
 taken from the page's own spread form the content clusters. The regions that hold a
 cluster are kept whole, so a short paragraph between long ones is not lost; menus,
-footers, adverts, forms and comments inside them are left out by their markup."""
+footers, adverts, forms and comments inside them are left out by their markup. Forms and
+blocks that only a class, id or role marks are left out only where they are small or rich in
+links, as wrappers and articles carry such words too."""
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,7 +29,7 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var img br wbr input".split()
 )
 BOILERPLATE = frozenset(
-    "script style noscript template head nav footer aside form button select textarea iframe svg canvas "
+    "script style noscript template head nav footer aside button select textarea iframe svg canvas "
     "object video audio dialog menu".split()
 )
 REGIONS = frozenset(("article", "main"))
@@ -44,8 +47,19 @@ PLAIN_TAGS = 4
 WORDS = re.compile(r"[a-z]+")
 
 
+class Line(NamedTuple):
+    """A block's text, its tags, how many of its characters are in links, and the numbers of
+    the region and of the innermost marked element around it (0 for none)."""
+
+    text: str
+    tags: int
+    linked: int
+    region: int
+    marked: int
+
+
 class PageLines(HTMLParser):
-    """Collects (text, tags, region) for every block of a page that markup does not rule out."""
+    """Collects a line for every block of a page that markup does not rule out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -56,17 +70,30 @@ class PageLines(HTMLParser):
         self.regions = 0
         self.parts: list[str] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, int]] = []
+        self.linked = 0
+        self.links = 0
+        self.lines: list[Line] = []
+        #: Of every marked element, the one around it and whether it is or holds a region.
+        self.around, self.holds_region = [0], [True]
+        #: Depth, number and tags so far of the marked elements that are open.
+        self.marks: list[tuple[int, int, int]] = []
+        self.line_mark: int | None = None
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.region))
+            self.lines.append(Line(text, self.tags, min(self.linked, len(text)), self.region, self.line_mark or 0))
             self.tags = 0
-        self.parts = []
+        self.parts, self.linked, self.line_mark = [], 0, None
 
     def shut(self, depth: int) -> None:
-        """Close every element from ``depth`` on."""
+        """Close every element from ``depth`` on. Tags of a marked block do not count for
+        the line after it."""
+        self.links -= self.open[depth:].count("a")
+        while self.marks and self.marks[-1][0] >= depth:
+            at, _, tags = self.marks.pop()
+            if self.open[at] not in INLINE:
+                self.tags = tags
         del self.open[depth:]
         if self.dropped_at is not None and self.dropped_at >= depth:
             self.dropped_at = None
@@ -84,41 +111,52 @@ class PageLines(HTMLParser):
                 return None
 
     def is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether the element is never content."""
         if tag in BOILERPLATE or tag == "header" and self.region_at is None:
             return True
+        return tag not in ("html", "body") and any(name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", "").lower() for name, value in attrs)
+
+    def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether the element may be furniture, depending on what it holds."""
         if tag in ("html", "body"):
             return False
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                words = set(WORDS.findall(value.lower()))
-                if words & MARKS or self.region_at is None and tag not in REGIONS and words & HEADER_MARKS:
-                    return True
-            elif name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", "").lower():
-                return True
-        return False
+        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in WORDS.findall(value.lower())}
+        return tag == "form" or bool(words & MARKS or self.region_at is None and words & HEADER_MARKS)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += 1
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
+            self.tags += self.dropped_at is None
             self.end_line()
             self.shut_open_sibling(tag)
+        elif self.dropped_at is None:
+            self.tags += 1
         if tag in VOID:
             return
         if self.dropped_at is None:
             if self.is_furniture(tag, attrs):
                 self.dropped_at = len(self.open)
-            elif tag in REGIONS and self.region_at is None:
-                self.regions += 1
-                self.region_at, self.region = len(self.open), self.regions
+                self.tags -= 1
+            else:
+                if self.is_marked(tag, attrs):
+                    self.marks.append((len(self.open), len(self.around), self.tags))
+                    self.around.append(self.marks[-2][1] if len(self.marks) > 1 else 0)
+                    self.holds_region.append(False)
+                if tag in REGIONS:
+                    if self.marks and "article" not in self.open:
+                        self.holds_region[self.marks[-1][1]] = True
+                    if self.region_at is None:
+                        self.regions += 1
+                        self.region_at, self.region = len(self.open), self.regions
         self.open.append(tag)
+        self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
+        self.tags += self.dropped_at is None
         if tag not in INLINE:
             self.end_line()
         for depth in range(len(self.open) - 1, -1, -1):
@@ -128,8 +166,33 @@ class PageLines(HTMLParser):
                 return None
 
     def handle_data(self, data: str) -> None:
-        if self.dropped_at is None:
-            self.parts.append(data)
+        if self.dropped_at is not None:
+            return
+        self.parts.append(data)
+        if data.strip():
+            self.linked += len(data.strip()) if self.links else 0
+            mark = self.marks[-1][1] if self.marks else 0
+            line = mark if self.line_mark is None else self.line_mark
+            while line != mark:  # the innermost element around both; outer ones have lower numbers
+                line, mark = (self.around[line], mark) if line > mark else (line, self.around[mark])
+            self.line_mark = line
+
+    def content(self) -> list[Line]:
+        """The lines outside marked elements that are small or rich in links. An element that
+        is or holds a region stays, and so does one with most of the page's text, unless that is
+        mostly links."""
+        size, linked, holds = [0] * len(self.around), [0] * len(self.around), list(self.holds_region)
+        for line in self.lines:
+            size[line.marked] += len(line.text)
+            linked[line.marked] += line.linked
+        for i in range(len(size) - 1, 0, -1):
+            outer = self.around[i]
+            size[outer], linked[outer], holds[outer] = size[outer] + size[i], linked[outer] + linked[i], holds[outer] or holds[i]
+        stays = [True]
+        for i in range(1, len(size)):
+            large = 2 * size[i] > size[0] and 2 * linked[i] <= size[i]
+            stays.append(stays[self.around[i]] and (holds[i] or large))
+        return [line for line in self.lines if stays[line.marked]]
 
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -140,16 +203,16 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return total / np.convolve(np.ones(len(ratios)), kernel)[reach : reach + len(ratios)]
 
 
-def content_lines(lines: list[tuple[str, int, int]], sigma: float, spread: float) -> list[str]:
+def content_lines(lines: list[Line], sigma: float, spread: float) -> list[str]:
     """The lines of every region that holds a content cluster. Where the page marks no
     region, the lines from the first to the last clustered one, and the plain paragraphs and
     headings that adjoin them."""
     if not lines:
         return []
-    size = np.array([len(text) for text, _, _ in lines], dtype=float)
-    ratio = smoothed(size / np.maximum([tags for _, tags, _ in lines], 1), sigma)
+    size = np.array([len(line.text) for line in lines], dtype=float)
+    ratio = smoothed(size / np.maximum([line.tags for line in lines], 1), sigma)
     rich = ratio >= min(spread * ratio.std(), ratio.max())
-    region = np.array([region for _, _, region in lines])
+    region = np.array([line.region for line in lines])
     if region.any():
         inside = np.unique(region[rich & (region > 0)])
         if not len(inside):
@@ -157,12 +220,12 @@ def content_lines(lines: list[tuple[str, int, int]], sigma: float, spread: float
         keep = np.isin(region, inside)
     else:
         first, last = np.flatnonzero(rich)[[0, -1]]
-        while first and lines[first - 1][1] <= PLAIN_TAGS:
+        while first and lines[first - 1].tags <= PLAIN_TAGS:
             first -= 1
-        while last + 1 < len(lines) and lines[last + 1][1] <= PLAIN_TAGS:
+        while last + 1 < len(lines) and lines[last + 1].tags <= PLAIN_TAGS:
             last += 1
         keep = (np.arange(len(lines)) >= first) & (np.arange(len(lines)) <= last)
-    return [lines[i][0] for i in np.flatnonzero(keep)]
+    return [lines[i].text for i in np.flatnonzero(keep)]
 
 
 def page_text(html: str | None, sigma: float = 1.0, spread: float = 1.0) -> str:
@@ -173,7 +236,7 @@ def page_text(html: str | None, sigma: float = 1.0, spread: float = 1.0) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    return "\n".join(content_lines(page.lines, sigma, spread))
+    return "\n".join(content_lines(page.content(), sigma, spread))
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0, spread: float = 1.0) -> DataFrame:

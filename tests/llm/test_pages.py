@@ -14,6 +14,20 @@ def test_main_text_without_furniture(spark):
     assert found[4] == found[5] and found[4].startswith("long text") and "short" in found[4]
 
 
+def test_marked_wrappers_and_articles_stay():
+    story = "<h1>Title</h1><p>" + "long text " * 30 + "</p><p>short <span class=search-hit>hit</span> end</p>"
+    ad = "<div class=ad>Buy this</div>"
+    wanted = "Title\n" + ("long text " * 30).strip() + "\nshort hit end"
+    for page in (
+        f'<div class="layout no-sidebar">{ad}<article>{story}</article></div>',
+        f'<article class="post category-social">{story}{ad}</article>',
+        f"<form action=x>{ad}<main>{story}</main></form>",
+        f'<form action=x><div class="layout no-sidebar">{story}{ad}</div></form>',
+    ):
+        assert main_text.page_text(page) == wanted, page
+    assert main_text.page_text(f"<article>{story}<form>Your name <input></form></article>") == wanted
+
+
 def test_url_parts_and_rules(spark):
     urls = {
         "http://A.Example.NET/en/x?q#h": ("a.example.net", "/en/x", "example.net/en/", "allow"),
