@@ -42,8 +42,8 @@ MARKS = frozenset(
 )
 HEADER_MARKS = frozenset(("header", "masthead"))
 CLOSED_BY_SIBLING = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "th", "th": "td", "option": "option"}
-#: A line with more tags than this is a list of links or a form rather than a paragraph.
-PLAIN_TAGS = 4
+#: A line with a larger share of its text in links is part of a menu rather than a paragraph.
+PLAIN_LINKED = 0.5
 WORDS = re.compile(r"[a-z]+")
 
 
@@ -205,8 +205,8 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 def content_lines(lines: list[Line], sigma: float, spread: float) -> list[str]:
     """The lines of every region that holds a content cluster. Where the page marks no
-    region, the lines from the first to the last clustered one, and the plain paragraphs and
-    headings that adjoin them."""
+    region, the lines from the first to the last clustered one, and the paragraphs and headings
+    that adjoin them, also past a single line of links."""
     if not lines:
         return []
     size = np.array([len(line.text) for line in lines], dtype=float)
@@ -220,10 +220,11 @@ def content_lines(lines: list[Line], sigma: float, spread: float) -> list[str]:
         keep = np.isin(region, inside)
     else:
         first, last = np.flatnonzero(rich)[[0, -1]]
-        while first and lines[first - 1].tags <= PLAIN_TAGS:
-            first -= 1
-        while last + 1 < len(lines) and lines[last + 1].tags <= PLAIN_TAGS:
-            last += 1
+        plain = np.flatnonzero([line.linked <= PLAIN_LINKED * len(line.text) for line in lines])
+        for i in plain[plain < first][::-1]:
+            first = i if first - i <= 2 else first
+        for i in plain[plain > last]:
+            last = i if i - last <= 2 else last
         keep = (np.arange(len(lines)) >= first) & (np.arange(len(lines)) <= last)
     return [lines[i].text for i in np.flatnonzero(keep)]
 

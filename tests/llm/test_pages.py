@@ -28,6 +28,15 @@ def test_marked_wrappers_and_articles_stay():
     assert main_text.page_text(f"<article>{story}<form>Your name <input></form></article>") == wanted
 
 
+def test_short_paragraphs_with_links_do_not_end_the_text():
+    menu = "<ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul>"
+    nav = "<nav>" + "<a>x</a>" * 9 + "</nav>"
+    parts = ["Heading", "long text " * 200, "See <a>this</a> and <a>that</a> for <b>more</b> of it.", "After an aside.", "<a>Read on</a>", "The last words."]
+    h, long, links, after, more, end = (f"<p>{p}</p>" for p in parts)
+    page = f"{menu}{nav}{h}{long}{links}<aside>{'<i>y</i>' * 9}</aside>{after}{more}{end}{menu}"
+    assert main_text.page_text(page).split("\n") == ["Heading", ("long text " * 200).strip(), "See this and that for more of it.", "After an aside.", "Read on", "The last words."]
+
+
 def test_url_parts_and_rules(spark):
     urls = {
         "http://A.Example.NET/en/x?q#h": ("a.example.net", "/en/x", "example.net/en/", "allow"),
