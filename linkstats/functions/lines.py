@@ -6,8 +6,8 @@ A line is a hero id followed by the heroes that appear with it. Two readings exi
   first space, kept as a string, and the line is worth one token per space of the
   edge-trimmed line plus one (the id counts itself, repeats and self-loops count);
 * the *edge* reading used by graph algorithms: a line is usable when its trimmed text
-  is non-empty and holds only digits and spaces; it links its first number to every
-  later number.
+  is non-empty and holds only digits and spaces and every number fits 64 bits; it links its
+  first number to every later number.
 """
 
 from __future__ import annotations
@@ -51,10 +51,11 @@ def edge_text(value: Column | str = "value") -> Column:
 
 
 def is_usable_edge_line(value: Column | str = "value") -> Column:
-    """True when the trimmed line is non-empty and holds only digits and spaces, with no
-    number too long for a hero id of 64 bits."""
+    """True when the trimmed line is non-empty and holds only digits and spaces, and every
+    number fits a hero id of 64 bits, leading zeros aside."""
     t = edge_text(value)
-    return (F.length(t) > 0) & ~t.rlike("[^0-9 ]|[0-9]{19}")
+    fits = F.forall(F.split(t, " +"), lambda number: number.try_cast("bigint").isNotNull())
+    return (F.length(t) > 0) & ~t.rlike("[^0-9 ]") & (~t.rlike("[0-9]{19}") | fits)
 
 
 def edge_tokens(value: Column | str = "value") -> Column:

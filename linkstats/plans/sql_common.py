@@ -32,7 +32,8 @@ names AS (
 EDGES = """
 usable AS (
   SELECT string_split_regex(trim(value, ' '), ' +') AS arr FROM graph_lines
-  WHERE trim(value, ' ') <> '' AND NOT regexp_matches(trim(value, ' '), '[^0-9 ]')),
+  WHERE trim(value, ' ') <> '' AND NOT regexp_matches(trim(value, ' '), '[^0-9 ]')
+    AND len(list_filter(string_split_regex(trim(value, ' '), ' +'), lambda x: TRY_CAST(x AS BIGINT) IS NULL)) = 0),
 dir_edges AS (SELECT arr[1]::BIGINT AS src, unnest(arr[2:])::BIGINT AS dst FROM usable),
 sources AS (SELECT arr[1]::BIGINT AS src FROM usable),
 und AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM dir_edges WHERE src <> dst),

@@ -4,6 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from linkstats.functions.lines import edge_tokens, is_usable_edge_line, line_id, line_tokens, numeric_key
+from linkstats.operators.graph import directed_edges
 
 # Lines built from the characters that matter: digits, letters, ASCII space, tab,
 # no-break space and a zero-width space.
@@ -22,7 +23,7 @@ def py_edges(v):
     t = v.strip(" ")
     if not t or any(c not in "0123456789 " for c in t):
         return None
-    return t.split()
+    return t.split() if all(int(n) < 2**63 for n in t.split()) else None
 
 
 def py_key(s):
@@ -58,3 +59,11 @@ def test_rules_on_fixed_edge_cases(spark):
         line_id("value").alias("id"), line_tokens("value").alias("tokens"),
         numeric_key(line_id("value")).alias("key")).collect()]
     assert got == [(py_id(v), py_tokens(v), py_key(py_id(v))) for v in lines]
+
+
+def test_every_number_of_64_bits_counts(spark):
+    lines = ["0000000000000000005 7", "9223372036854775807 1", "1 9223372036854775808", "1234567890123456789 2 3", "1 99999999999999999999", "0" * 40 + " 1"]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    assert [r.usable for r in df.select(is_usable_edge_line("value").alias("usable")).collect()] == [True, True, False, True, False, True]
+    assert [(r.src, r.dst) for r in directed_edges(df).orderBy("src", "dst").collect()] == [
+        (0, 1), (5, 7), (1234567890123456789, 2), (1234567890123456789, 3), (9223372036854775807, 1)]
