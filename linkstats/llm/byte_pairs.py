@@ -15,7 +15,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm.rows import only
+from linkstats.llm.rows import kept, only
 from linkstats.sources.tables import read_table
 
 #: The split pattern published with the vocabulary, with white space as Unicode defines it.
@@ -34,7 +33,9 @@ split_any = regex.compile(SPLIT).findall
 #: The same split for texts of ASCII and Latin letters, where the standard library agrees and is faster.
 split_latin = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
 beyond_latin = re.compile("[^\t-\r -~À-ÖØ-öø-ƺ]").search
-CACHED_TOKENS = 400_000
+CACHED_TOKENS = 200_000
+#: Longer pre-tokens are rare and large, and are not kept.
+CACHED_LENGTH = 64
 
 
 class PerfectHash:
@@ -96,9 +97,11 @@ class BytePairs(dict):
         piece = word.encode()
         found = self.whole.find(piece)
         ids = self.merged(piece) if found < 0 else [found]
-        if len(self) >= CACHED_TOKENS:
-            self.clear()
-        packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_TOKENS:
+                self.clear()
+            self[word] = packed
         return packed
 
     def merged(self, piece: bytes) -> list[int]:
@@ -137,12 +140,6 @@ class BytePairs(dict):
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
-def byte_pairs(vocabulary: bytes) -> BytePairs:
-    """One encoder per worker process and vocabulary, kept from task to task."""
-    return BytePairs(vocabulary)
-
-
 def read_vocabulary(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -154,7 +151,7 @@ def encode_texts(documents: DataFrame, vocabulary: bytes) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def ids_of(texts: pd.Series) -> pd.Series:
-        pairs = byte_pairs(vocabulary)
+        pairs = kept(BytePairs, vocabulary)
         return pd.Series([np.frombuffer(pairs.encode(t or ""), "<i4") for t in texts], dtype=object)
 
     return documents.withColumn("ids", ids_of(F.col("text").cast("string")))
@@ -166,7 +163,7 @@ def decode_ids(documents: DataFrame, vocabulary: bytes) -> DataFrame:
 
     @F.pandas_udf("string")
     def text_of(ids: pd.Series) -> pd.Series:
-        pairs = byte_pairs(vocabulary)
+        pairs = kept(BytePairs, vocabulary)
         return pd.Series([pairs.decode(np.asarray([] if i is None else i, "<u4").tobytes()).decode(errors="replace") for i in ids], dtype=object)
 
     return documents.withColumn("text", text_of("ids"))
@@ -181,7 +178,7 @@ def token_digests(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     round trip without storing either. A null text counts as empty."""
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs, sha = byte_pairs(vocabulary), lambda data: hashlib.sha256(data).hexdigest()
+        pairs, sha = kept(BytePairs, vocabulary), lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             ids = [pairs.encode(t or "") for t in batch["text"]]
             yield pd.DataFrame({

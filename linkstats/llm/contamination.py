@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.llm.rows import only
@@ -28,6 +29,8 @@ BITS, BLOCKS = 64, 8
 #: standard deviation of 3.
 RADIUS = 23
 ITEMS_AT_ONCE = 50_000
+#: Windows that start within so many words get their fingerprints together.
+STRETCH = 1 << 14
 FILTER = np.uint64((1 << 22) - 1)
 SHIFTS = np.arange(BITS, dtype=np.uint64)
 SET_BITS = np.array([bin(i).count("1") for i in range(256)])
@@ -99,7 +102,6 @@ class BenchmarkIndex:
         item that reaches the threshold. Windows at a text's ends may be cut short as far as
         the threshold allows."""
         found: dict[int, tuple[float, int]] = {}
-        sums = np.concatenate((np.zeros((1, BITS), np.int32), np.cumsum(signs(keys), axis=0, dtype=np.int32)))
         for size in self.sizes_holding(keys[hits]):
             slack = int(size * (1 - self.threshold))
             around = np.zeros(len(keys) + size + 1, np.int32)  # windows that hold a hit, by start + size - 1
@@ -109,38 +111,60 @@ class BenchmarkIndex:
             start = start[(start >= -slack) & (start + size <= len(keys) + slack)]
             if not len(start):
                 continue
-            begin, end = np.maximum(start, 0), np.minimum(start + size, len(keys))
-            prints = fingerprints(sums[end] - sums[begin])
-            pairs = {(w, i) for block, table in enumerate(self.blocks[size]) for w, value in enumerate(prints[:, block].tolist()) if value in table for i in table[value].tolist()}
-            if not pairs:
-                continue
-            window, item = np.array(sorted(pairs)).T
-            close = SET_BITS[prints[window] ^ self.prints[item]].sum(1) <= RADIUS
-            for w, i in zip(window[close].tolist(), item[close].tolist(), strict=True):
-                name, own = self.items[i]
-                similar = self.similarity(keys[begin[w] : end[w]], own)
-                if similar >= self.threshold and similar > found.get(name, (0.0, 0))[0]:
-                    found[name] = similar, int(begin[w])
+            for some in np.split(start, np.flatnonzero(np.diff(start // STRETCH)) + 1):
+                self.compare(keys, np.maximum(some, 0), np.minimum(some + size, len(keys)), size, found)
         return found
 
+    def compare(self, keys: np.ndarray, begin: np.ndarray, end: np.ndarray, size: int, found: dict[int, tuple[float, int]]) -> None:
+        """Enter the windows of ``keys`` that are most similar to items of ``size`` into ``found``."""
+        first = begin[0]
+        sums = np.concatenate((np.zeros((1, BITS), np.int32), np.cumsum(signs(keys[first : end[-1]]), axis=0, dtype=np.int32)))
+        prints = fingerprints(sums[end - first] - sums[begin - first])
+        pairs = {(w, i) for block, table in enumerate(self.blocks[size]) for w, value in enumerate(prints[:, block].tolist()) if value in table for i in table[value].tolist()}
+        if not pairs:
+            return
+        window, item = np.array(sorted(pairs)).T
+        close = SET_BITS[prints[window] ^ self.prints[item]].sum(1) <= RADIUS
+        for w, i in zip(window[close].tolist(), item[close].tolist(), strict=True):
+            name, own = self.items[i]
+            similar = self.similarity(keys[begin[w] : end[w]], own)
+            if similar >= self.threshold and similar > found.get(name, (0.0, 0))[0]:
+                found[name] = similar, int(begin[w])
+
+
+def indexes(benchmark: DataFrame, threshold: float) -> Iterator[BenchmarkIndex]:
+    """The benchmark, ITEMS_AT_ONCE items at a time, so that an index always fits in memory."""
+    items = only(benchmark, item_id="long", text="string").where("text is not null and item_id is not null")
+    parts = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().orderBy("item_id").collect()
+        yield BenchmarkIndex([r["item_id"] for r in rows], [r["text"] for r in rows], threshold)
+
+
+def items_in_texts(index: BenchmarkIndex, texts: list[str | None]) -> Iterator[tuple[int, dict[int, tuple[float, int]]]]:
+    """The places of the texts that share a shingle with an item, and what they hold."""
+    for first, part in portions(texts):
+        keys, starts = shingle_keys(*word_keys(part))
+        hits = index.hits(keys)
+        owner = np.searchsorted(starts, hits, side="right") - 1
+        for text in np.unique(owner).tolist():
+            own = hits[owner == text] - starts[text]
+            yield first + text, index.find(keys[starts[text] : starts[text + 1]], own)
+
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, item_id, similarity and first_word (from 0) for every benchmark item that a
     document holds with a similarity of at least ``threshold`` over shingles of five words;
-    the most similar window if there are several.
+    the most similar window if there are several, the first one on ties.
 
-    Whole texts are searched. The benchmark is indexed ITEMS_AT_ONCE items at a time, with
-    one pass over the documents for each such part, so an index always fits in memory. An
+    Whole texts are searched, with one pass over the documents for each ITEMS_AT_ONCE items. An
     item of fewer than five words is found only as the whole text of a document. Null or
     empty texts and items match nothing; equal items under several ids are all reported;
     repeated documents give repeated results; further columns are ignored."""
     documents = only(documents, doc_id="long", text="string")
-    items = only(benchmark, item_id="long", text="string").where("text is not null and item_id is not null")
-    parts = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
     found = None
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().orderBy("item_id").collect()
-        matches = matches_of_part(documents, BenchmarkIndex([r["item_id"] for r in rows], [r["text"] for r in rows], threshold))
+    for index in indexes(benchmark, threshold):
+        matches = matches_of_part(documents, index)
         found = matches if found is None else found.unionByName(matches)
     return found
 
@@ -149,22 +173,33 @@ def matches_of_part(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = shared.value
         for batch in batches:
-            ids, rows = batch["doc_id"].tolist(), []
-            for first, texts in portions(batch["text"].tolist()):
-                keys, starts = shingle_keys(*word_keys(texts))
-                hits = index.hits(keys)
-                owner = np.searchsorted(starts, hits, side="right") - 1
-                for text in np.unique(owner).tolist():
-                    own = hits[owner == text] - starts[text]
-                    for item, (similar, place) in index.find(keys[starts[text] : starts[text + 1]], own).items():
-                        rows.append((ids[first + text], item, similar, place))
+            ids = batch["doc_id"].tolist()
+            rows = [(ids[text], item, *best) for text, found in items_in_texts(shared.value, batch["text"].tolist()) for item, best in found.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "similarity", "first_word"]).astype({"doc_id": "Int64", "item_id": "int64", "similarity": "float64", "first_word": "int32"})
 
     return documents.mapInPandas(search, "doc_id long, item_id long, similarity double, first_word int")
 
 
+def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The documents, all columns kept, that hold no benchmark item, see
+    :func:`find_benchmark_items`. Each row is judged by its own text where it lies."""
+    for index in indexes(benchmark, threshold):
+        documents = documents.where(~holds_item(documents.sparkSession.sparkContext.broadcast(index))("text"))
+    return documents
+
+
+def holds_item(shared: Broadcast[BenchmarkIndex]) -> Callable[[str], Column]:
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        held = np.zeros(len(texts), bool)
+        for text, found in items_in_texts(shared.value, texts.tolist()):
+            held[text] = bool(found)
+        return pd.Series(held)
+
+    return holds
+
+
 def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     return find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

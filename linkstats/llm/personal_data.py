@@ -26,6 +26,7 @@ LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+DIGITS = re.compile("[0-9]+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 Span = tuple[int, int, str]
 
@@ -69,6 +70,29 @@ def card_numbers(text: str) -> Iterator[Span]:
             yield found.start(), found.end(), "card"
 
 
+def joined_cards(text: str) -> Iterator[tuple[int, int]]:
+    """Card numbers that follow each other with nothing but a space or hyphen between them, so
+    that their digits form one run: those groups of its parts that pass as a card number,
+    from the left, sixteen digits before other lengths."""
+    for run in CARD.finditer(text):
+        if sum(map(str.isdigit, run[0])) <= 19:
+            continue
+        parts = [m.span() for m in DIGITS.finditer(text, run.start(), run.end())]
+        at = 0
+        while at < len(parts):
+            digits, fits = "", {}
+            for after, (start, end) in enumerate(parts[at:], at + 1):
+                if len(digits) + end - start > 19:
+                    break
+                digits += text[start:end]
+                if len(digits) >= 12 and passes_luhn(digits):
+                    fits[abs(len(digits) - 16)] = after
+            if fits:
+                after = fits[min(fits)]
+                yield parts[at][0], parts[after - 1][1]
+            at = after if fits else at + 1
+
+
 def phone_numbers(text: str) -> Iterator[Span]:
     for found in PHONE.finditer(text):
         if 9 <= sum(map(str.isdigit, found[0])) <= 15:
@@ -116,15 +140,16 @@ NAME = re.compile(r"""[^\s"'`,:;&=?(){}\[\]<>]+\Z""")
 YES, NO, ABSTAIN = "1", "0", "-"
 
 
-def votes(word: str, name: str, joined_by: str) -> str:
-    """One character per labeler: regex (long key, hex, long number, short number),
-    gazetteer (value names, count names) and context (assignment)."""
+def votes(word: str, name: str, joined_by: str, card: bool = False) -> str:
+    """One character per labeler: regex (long key, hex, long number, short number), check
+    digits, gazetteer (value names, count names) and context (assignment)."""
     return "".join(
         (
             YES if LONG_KEY.match(word) else ABSTAIN,
             YES if HEX.match(word) and not word.isdigit() else ABSTAIN,
             YES if LONG_NUMBER.match(word) else ABSTAIN,
             NO if SHORT_NUMBER.match(word) else ABSTAIN,
+            YES if card else ABSTAIN,
             YES if name in VALUE_NAMES else ABSTAIN,
             NO if name in COUNT_NAMES else ABSTAIN,
             YES if joined_by == "=" else NO if word.isalpha() else ABSTAIN,
@@ -137,7 +162,10 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, str]]:
     equals sign, and that no fixed span touches. A run without white space, such as a query
     string or compact JSON, can hold many."""
     place = next_taken = last = 0
-    taken = sorted(taken)
+    cards = list(joined_cards(text))
+    for start, end in cards:
+        yield start, end, votes(re.sub("[ -]", "", text[start:end]), "", "", card=True) + "24"
+    taken = sorted([*taken, *((*card, "card") for card in cards)])
     while found := TRIGGER.search(text, place):
         start = found.start()
         while start > place and not text[start - 1].isspace():
@@ -227,7 +255,7 @@ def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def trusted_shapes(shapes: DataFrame, threshold: float) -> list[str]:
     """The vote patterns and shapes that the trained classifier takes for personal data.
-    ``shapes`` has one row per candidate; only its distinct values, at most 2^7 times 35,
+    ``shapes`` has one row per candidate; only its distinct values, at most 2^8 times 35,
     and their counts reach the driver."""
     counted = shapes.groupBy("shape").count().orderBy("shape").collect()
     chance = train_span_classifier([r["shape"] for r in counted], np.array([r["count"] for r in counted], float))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +46,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_kept: dict[Hashable, Any] = {}
+
+
+def kept(build: Callable[..., Any], *inputs: Hashable) -> Any:
+    """``build(*inputs)``, kept in the worker process from task to task. A process keeps the
+    last result only, so that the memory of one step is free for the next."""
+    if (build, inputs) not in _kept:
+        _kept.clear()
+        _kept[build, inputs] = build(*inputs)
+    return _kept[build, inputs]

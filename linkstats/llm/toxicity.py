@@ -10,15 +10,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm.rows import held_out, id_hash, only, sample_by_id, written
+from linkstats.llm.rows import held_out, id_hash, kept, only, sample_by_id, written
 from linkstats.sources.tables import read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -27,7 +26,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 FRAME = b"\n0123456789abcdefghij\n"
 SETTINGS = dict(write_content_size=False, write_checksum=False, write_dict_id=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS, min_match=3)
 LONGEST_WINDOW = 48
-CACHED_WINDOWS = 400_000
+CACHED_WINDOWS = 200_000
 NO_SAVING = -99
 #: Bytes that one reference to a dictionary takes.
 REFERENCE = 3
@@ -69,12 +68,6 @@ class Savings(dict):
         return max(map(self.__getitem__, words), default=NO_SAVING)
 
 
-@lru_cache(maxsize=2)
-def savings(toxic: tuple[str, ...], ordinary: tuple[str, ...]) -> Savings:
-    """One cache per worker process and model, kept from task to task."""
-    return Savings(toxic, ordinary)
-
-
 def chance_of_more(toxic: int, ordinary: int, share: float) -> float:
     """The chance that at least ``toxic`` of ``toxic + ordinary`` documents are toxic, if each
     is with a chance of ``share``."""
@@ -114,15 +107,14 @@ def train_dictionaries(labelled: DataFrame, ordinary_words: int = 3000, toxic_wo
     return toxic, tuple(r["word"] for r in common if r["word"] not in set(toxic))[:ordinary_words]
 
 
-def most_saved(documents: DataFrame, words: tuple[tuple[str, ...], tuple[str, ...]], **kept: str) -> DataFrame:
-    """The ``kept`` columns (name to type) and ``saved``, the largest saving in ``text``."""
+def most_saved(words: tuple[tuple[str, ...], tuple[str, ...]]) -> Callable[[str], Column]:
+    """The largest saving in a text, as a function of its column."""
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = savings(*words)
-        for batch in batches:
-            yield batch[list(kept)].assign(saved=[found.most(t) for t in batch["text"]])
+    @F.pandas_udf("int")
+    def saved(texts: pd.Series) -> pd.Series:
+        return texts.map(kept(Savings, *words).most).astype("int32")
 
-    return documents.select(*kept, "text").mapInPandas(rows, ", ".join(f"{k} {v}" for k, v in kept.items()) + ", saved int")
+    return saved if words[0] else lambda text: F.lit(NO_SAVING)
 
 
 def calibrated_saving(counts: list[tuple[int, int, int]]) -> int:
@@ -145,24 +137,35 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     labelled = written(texts.where("text is not null").join(F.broadcast(known), "doc_id"), "toxicity-labels")
     check = id_hash("doc_id") % 4 == 0
     words = train_dictionaries(labelled.where(~check))
-    seen = most_saved(labelled.where(check), words, toxic="int").groupBy("toxic", "saved").count().collect() if words[0] else []
+    seen = labelled.where(check).select("toxic", most_saved(words)("text").alias("saved")).groupBy("toxic", "saved").count().collect() if words[0] else []
     return words, calibrated_saving([tuple(r) for r in seen])
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int = 16000, threshold: float = 0.7, key: str = "doc_id") -> DataFrame:
-    """``key``, held_out, score and predicted of every document.
+def toxicity_scorer(documents: DataFrame, labels: DataFrame, labelled_rows: int = 16000, threshold: float = 0.7) -> Callable[[str], Column]:
+    """The toxicity of a text from 0 to 1, as a function of its column, learnt from the labelled
+    ones of ``documents``.
 
-    Labels belong to documents by doc_id; ``key`` names the whole-number column that tells
-    rows apart in the result. Scores pass ``threshold`` exactly where the saving reaches the
-    calibrated limit. Null and empty texts, and texts without letters, score near 0, and so
-    does every text when the labels are of one class or missing. Further columns of either
-    table are ignored."""
+    Scores pass ``threshold`` exactly where the saving reaches the calibrated limit. Null and
+    empty texts, and texts without letters, score near 0, and so does every text when the
+    labels are of one class or missing. Labels belong to documents by doc_id; repeated rows
+    count once in training, and further columns of either table are ignored."""
     words, limit = learn_toxicity(documents, labels, labelled_rows)
     edge = math.log(threshold / (1 - threshold)) + 1e-9
-    texts = only(documents.withColumn("held_out", held_out()), **{key: "long"}, held_out="boolean", text="string")
-    scored = most_saved(texts, words, **{key: "long"}, held_out="boolean") if words[0] else texts.withColumn("saved", F.lit(NO_SAVING))
-    score = 1 / (1 + F.exp(-(F.col("saved") - limit) - edge))
-    return scored.select(key, "held_out", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
+    return lambda text: 1 / (1 + F.exp(-(most_saved(words)(text) - limit) - edge))
+
+
+def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int = 16000, threshold: float = 0.7) -> DataFrame:
+    """doc_id, held_out, score and predicted of every document, see :func:`toxicity_scorer`.
+    Repeated rows give repeated results."""
+    score = toxicity_scorer(documents, labels, labelled_rows, threshold)
+    scored = only(documents, doc_id="long", text="string").select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The documents, all columns kept, whose text scores below ``threshold``. Each row is
+    judged by its own text where it lies."""
+    return documents.where(toxicity_scorer(documents, labels, threshold=threshold)("text") < threshold)
 
 
 def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

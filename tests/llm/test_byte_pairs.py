@@ -21,7 +21,7 @@ def vocabulary():
 def test_ids_equal_the_public_library(vocabulary):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
     public = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    pairs, draw = byte_pairs.byte_pairs(vocabulary), random.Random(3)
+    pairs, draw = byte_pairs.BytePairs(vocabulary), random.Random(3)
     for text in ["", "x" * 3000, *("".join(draw.choices(PIECES, k=draw.randint(1, 60))) for _ in range(1500))]:
         ids = pairs.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == public.encode_ordinary(text)

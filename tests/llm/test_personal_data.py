@@ -56,8 +56,8 @@ def test_every_value_of_a_run_is_judged():
     for text, values in texts.items():
         found = [text[start:end] for start, end, _ in pd_.candidates(text, [])]
         assert [v for v in values if v not in found] == [], found
-    assert [s[4] for _, _, s in pd_.candidates("?lang=e1&api_key=9f8a7b6c5d4e", [])] == ["-", "1"]
-    assert [s[4:7:2] for _, _, s in pd_.candidates("password= 9f8a7b6c5d4e", [])] == ["11"]
+    assert [s[5] for _, _, s in pd_.candidates("?lang=e1&api_key=9f8a7b6c5d4e", [])] == ["-", "1"]
+    assert [s[5:8:2] for _, _, s in pd_.candidates("password= 9f8a7b6c5d4e", [])] == ["11"]
 
 
 def test_secrets_with_padding_and_in_queries_are_reported(spark):
@@ -70,6 +70,16 @@ def test_secrets_with_padding_and_in_queries_are_reported(spark):
         assert any(secrets[row["doc_id"]] in text[s["start"] : s["end"]] for s in row["spans"]), text
 
 
+def test_adjacent_card_numbers_are_both_reported(spark):
+    # made-up numbers with valid check digits
+    cards = ["4111111111111111", "5500 0000 0000 0004", "6011-0000-0000-0004", "4012888888881881"]
+    texts = [f"On page {i} of 12 they paid with {cards[i % 4]} {cards[(i + 1) % 4]} and left" for i in range(40)]
+    for row in pd_.find_personal_data(documents(spark, texts)).collect():
+        text, i = texts[row["doc_id"]], row["doc_id"]
+        assert row["n_card"] == 0 and {cards[i % 4], cards[(i + 1) % 4]} == {text[s["start"] : s["end"]] for s in row["spans"]}
+    assert "4111" not in pd_.mask_personal_data(documents(spark, texts)).first()["text"]
+
+
 def test_null_and_repeated_rows(spark):
     rows = pd_.find_personal_data(documents(spark, [*TEXTS, None, TEXTS[0]])).orderBy("doc_id").collect()
     assert [r["base_sha256"] for r in rows] == [hashlib.sha256(plain_spans(t or "").encode()).hexdigest() for t in [*TEXTS, None, TEXTS[0]]]

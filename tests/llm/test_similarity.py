@@ -66,6 +66,17 @@ def test_benchmark_items_in_texts(spark):
     assert contamination.find_benchmark_items(documents(spark, ["a b c d e f"]), bench.limit(0)).count() == 0
 
 
+def test_items_far_apart_in_a_long_text(spark):
+    draw = random.Random(8)
+    items = [words(draw, 30), words(draw, 50)]
+    text = words(draw, 16_370) + items[0] + words(draw, 40_000) + items[1] + words(draw, 9) + items[0]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    rows = documents(spark, [" ".join(text)]).union(documents(spark, [" ".join(text)]))
+    found = contamination.find_benchmark_items(rows, bench).collect()
+    assert sorted((r["item_id"], r["first_word"]) for r in found) == [(0, 16_370)] * 2 + [(1, 56_400)] * 2
+    assert contamination.without_benchmark_items(rows, bench).count() == 0 < contamination.without_benchmark_items(rows, bench.limit(0)).count()
+
+
 def test_top_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(7)
     rows = [(i, draw.integers(-3, 4, 6).astype(float).tolist()) for i in range(3000)]
