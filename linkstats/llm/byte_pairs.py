@@ -33,7 +33,7 @@ split_any = regex.compile(SPLIT).findall
 #: The same split for texts of ASCII and Latin letters, where the standard library agrees and is faster.
 split_latin = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
 beyond_latin = re.compile("[^\t-\r -~À-ÖØ-öø-ƺ]").search
-CACHED_TOKENS = 200_000
+CACHED_TOKENS = 100_000
 #: Longer pre-tokens are rare and large, and are not kept.
 CACHED_LENGTH = 64
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstats.session import fresh_dir
 
 HASH_SPAN = 1 << 32
+C_LIBRARY = ctypes.CDLL(None)
 
 
 def only(df: DataFrame, **kinds: str) -> DataFrame:
@@ -53,8 +56,12 @@ _kept: dict[Hashable, Any] = {}
 
 def kept(build: Callable[..., Any], *inputs: Hashable) -> Any:
     """``build(*inputs)``, kept in the worker process from task to task. A process keeps the
-    last result only, so that the memory of one step is free for the next."""
+    last result only and returns free memory to the system before it builds another, so that
+    the memory of one step is there for the next."""
     if (build, inputs) not in _kept:
         _kept.clear()
+        pa.default_memory_pool().release_unused()
+        if hasattr(C_LIBRARY, "malloc_trim"):
+            C_LIBRARY.malloc_trim(0)
         _kept[build, inputs] = build(*inputs)
     return _kept[build, inputs]

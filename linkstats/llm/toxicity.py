@@ -26,7 +26,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 FRAME = b"\n0123456789abcdefghij\n"
 SETTINGS = dict(write_content_size=False, write_checksum=False, write_dict_id=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS, min_match=3)
 LONGEST_WINDOW = 48
-CACHED_WINDOWS = 200_000
+CACHED_WINDOWS = 100_000
 NO_SAVING = -99
 #: Bytes that one reference to a dictionary takes.
 REFERENCE = 3
