@@ -30,7 +30,7 @@ from linkstats.sources.tables import read_table
 
 BANDS, ROWS = 18, 4
 COMMON_SHARE = 0.01
-SHINGLES_AT_ONCE = 2_000_000
+SHINGLES_AT_ONCE = 1_000_000
 BROADCAST_IDS = 2_000_000
 BLOCK = 512
 COLUMNS_AT_ONCE = 8192

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm.rows import only, written
+from linkstats.llm.rows import only, release_memory, written
 from linkstats.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
@@ -299,6 +299,7 @@ def mask_personal_data(documents: DataFrame, threshold: float = 0.5) -> DataFram
     def shape_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"shape": [c[2] for t in batch["text"] if t for c in candidates(t, fixed_spans(t))]}, dtype=object)
+            release_memory()
 
     trusted = frozenset(trusted_shapes(shapes.mapInPandas(shape_rows, "shape string"), threshold))
 

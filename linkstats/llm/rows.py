@@ -51,17 +51,22 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Return what a worker process has freed to the system: it lives on beside the next task's
+    workers and the executor, and would otherwise keep its largest size."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(C_LIBRARY, "malloc_trim"):
+        C_LIBRARY.malloc_trim(0)
+
+
 _kept: dict[Hashable, Any] = {}
 
 
 def kept(build: Callable[..., Any], *inputs: Hashable) -> Any:
     """``build(*inputs)``, kept in the worker process from task to task. A process keeps the
-    last result only and returns free memory to the system before it builds another, so that
-    the memory of one step is there for the next."""
+    last result only, so that the memory of one step is there for the next."""
     if (build, inputs) not in _kept:
         _kept.clear()
-        pa.default_memory_pool().release_unused()
-        if hasattr(C_LIBRARY, "malloc_trim"):
-            C_LIBRARY.malloc_trim(0)
+        release_memory()
         _kept[build, inputs] = build(*inputs)
     return _kept[build, inputs]

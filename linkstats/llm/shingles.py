@@ -11,6 +11,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from linkstats.llm.rows import release_memory
+
 WIDTH = 5
 CHARS_AT_ONCE = 1 << 19
 LAST_LETTER = 0x323B0
@@ -81,3 +83,4 @@ def portions(texts: list[str | None]) -> Iterator[tuple[int, list[str | None]]]:
         size += len(text or "") + 1
     if start < len(texts):
         yield start, texts[start:]
+    release_memory()
