@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import graph as G
+from linkstats.operators.betweenness import betweenness
 from linkstats.plans.sql_common import EDGES, with_ctes
 from linkstats.sources.tables import read_table
 
@@ -182,3 +183,8 @@ def hero_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def graph_distance_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About how many pairs of heroes are within each number of hops, over the whole graph."""
     return G.distance_distribution(G.undirected_edges(_lines(spark, tables_dir)))
+
+
+def hero_betweenness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every hero connects the rest: its share of the shortest ways between others."""
+    return betweenness(G.undirected_edges(_lines(spark, tables_dir)))
