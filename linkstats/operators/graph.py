@@ -166,12 +166,15 @@ def undirected_degree(und: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def pair_weights(lines: DataFrame) -> DataFrame:
+    """``a < b, weight``: every unordered pair and how often one is listed under the other."""
+    e = directed_edges(lines).where(F.col("src") != F.col("dst"))
+    return e.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.count(F.lit(1)).alias("weight"))
+
+
 def top_pairs(lines: DataFrame, k: int = 100) -> DataFrame:
     """The k unordered pairs listed together most often, ranked by weight, a, b."""
-    e = directed_edges(lines).where(F.col("src") != F.col("dst"))
-    pairs = e.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
-        F.count(F.lit(1)).alias("weight")
-    )
+    pairs = pair_weights(lines)
     order = [F.col("weight").desc(), F.col("a").asc(), F.col("b").asc()]
     top = pairs.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "a", "b", "weight")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import graph as G
+from linkstats.operators.backbone import spanning_forest
 from linkstats.operators.betweenness import betweenness
 from linkstats.plans.sql_common import EDGES, with_ctes
 from linkstats.sources.tables import read_table
@@ -188,3 +189,9 @@ def graph_distance_distribution(spark: SparkSession, tables_dir: str) -> DataFra
 def hero_betweenness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much every hero connects the rest: its share of the shortest ways between others."""
     return betweenness(G.undirected_edges(_lines(spark, tables_dir)))
+
+
+def strongest_backbone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest, strongest pairs that still connect all heroes; a pair weighs as much as the
+    times one of its heroes is listed under the other."""
+    return spanning_forest(G.pair_weights(_lines(spark, tables_dir)))

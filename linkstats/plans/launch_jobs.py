@@ -426,3 +426,50 @@ LAUNCH_TABLE_CURATION_SQL = (
     + " ".join(f"LEFT JOIN s_{c} ON s_{c}.key = lower(trim(l.{c}, ' '))" for c in VARIANT_COLUMNS)
     + " GROUP BY ALL"
 )
+
+
+RULE_CONDITIONS = ["year", "launch_site", "orbit", "customer"]
+
+
+def landing_outcome_rules(spark: SparkSession, tables_dir: str, support_percent: int = 1, confidence_percent: int = 50) -> DataFrame:
+    """Which combinations of year, site, orbit and customer mostly lead to one landing outcome.
+
+    A rule fixes one or more of them; the others are null. It needs ``support_percent`` of all
+    launches with a known outcome, and ``confidence_percent`` of those that meet its condition.
+    Every launch counts for each of its 15 conditions, in partial sums before the shuffle."""
+    launches = read_table(spark, tables_dir, "launches").where("landing__outcome is not null")
+    plain = [F.lower(F.trim(c)).alias(c) for c in ["launch_site", "orbit", "customer", "landing__outcome"]]
+    rows = launches.select(F.year("launch_date").alias("year"), *plain)
+    known = rows.groupBy("landing__outcome", *RULE_CONDITIONS).agg(F.count("*").alias("n"))
+    fixed = F.filter(F.array(*[F.when(F.col(c).isNotNull(), F.lit(1 << i)) for i, c in enumerate(RULE_CONDITIONS)]), lambda bit: bit.isNotNull())
+    held = F.aggregate(fixed, F.lit(0), lambda a, b: a + b)
+    chosen = known.withColumn("held", held).withColumn("fixed", F.explode(F.sequence(F.lit(1), F.lit(15))))
+    chosen = chosen.where(F.col("fixed").bitwiseAND(F.col("held")) == F.col("fixed"))
+    kept = [F.when(F.col("fixed").bitwiseAND(1 << i) > 0, F.col(c)).alias(c) for i, c in enumerate(RULE_CONDITIONS)]
+    counts = chosen.select("landing__outcome", *kept, "n").groupBy(*RULE_CONDITIONS, "landing__outcome").agg(F.sum("n").alias("launches"))
+    meeting = F.sum("launches").over(Window.partitionBy(*RULE_CONDITIONS))
+    outcomes = rows.groupBy("landing__outcome").agg(F.count("*").alias("of_outcome"))
+    total = rows.agg(F.count("*").alias("total"))
+    rules = counts.withColumn("meeting", meeting).join(F.broadcast(total)).where(
+        (100 * F.col("launches") >= support_percent * F.col("total")) & (100 * F.col("launches") >= confidence_percent * F.col("meeting")))
+    confidence = F.col("launches") / F.col("meeting")
+    return rules.join(outcomes, "landing__outcome").select(
+        *RULE_CONDITIONS, "landing__outcome", "launches", confidence.alias("confidence"), (confidence * F.col("total") / F.col("of_outcome")).alias("lift"))
+
+
+LANDING_OUTCOME_RULES_SQL = """
+WITH l AS (
+  SELECT year(launch_date)::INTEGER AS year, lower(trim(launch_site, ' ')) AS launch_site, lower(trim(orbit, ' ')) AS orbit,
+         lower(trim(customer, ' ')) AS customer, lower(trim(landing__outcome, ' ')) AS landing__outcome
+  FROM launches WHERE landing__outcome IS NOT NULL),
+n AS (SELECT count(*) AS n FROM l),
+c AS (
+  SELECT year, launch_site, orbit, customer, landing__outcome, count(*) AS launches,
+         grouping(year) AS gy, grouping(launch_site) AS gs, grouping(orbit) AS go, grouping(customer) AS gc
+  FROM l GROUP BY landing__outcome, CUBE (year, launch_site, orbit, customer)
+  HAVING (gy = 1 OR year IS NOT NULL) AND (gs = 1 OR launch_site IS NOT NULL) AND (go = 1 OR orbit IS NOT NULL)
+     AND (gc = 1 OR customer IS NOT NULL) AND gy + gs + go + gc < 4),
+m AS (SELECT *, sum(launches) OVER (PARTITION BY gy, gs, go, gc, year, launch_site, orbit, customer) AS meeting FROM c)
+SELECT year, launch_site, orbit, customer, landing__outcome, launches::BIGINT AS launches, launches / meeting AS confidence,
+       launches / meeting * n / (SELECT count(*) FROM l WHERE l.landing__outcome = m.landing__outcome) AS lift
+FROM m, n WHERE 100 * launches >= n AND 2 * launches >= meeting"""

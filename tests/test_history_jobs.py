@@ -13,6 +13,7 @@ JOBS = [
     (J.graph_growth_by_day, J.GRAPH_GROWTH_BY_DAY_SQL),
     (J.report_history, J.REPORT_HISTORY_SQL),
     (J.unreadable_report_lines, J.UNREADABLE_REPORT_LINES_SQL),
+    (J.report_winner_audit, J.REPORT_WINNER_AUDIT_SQL),
 ]
 
 

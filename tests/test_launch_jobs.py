@@ -30,6 +30,7 @@ JOBS = [
     (J.site_outcome_matrix, J.SITE_OUTCOME_MATRIX_SQL),
     (J.launch_value_variants, J.LAUNCH_VALUE_VARIANTS_SQL),
     (J.launch_table_curation, J.LAUNCH_TABLE_CURATION_SQL),
+    (J.landing_outcome_rules, J.LANDING_OUTCOME_RULES_SQL),
 ]
 
 
