@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.functions.lines import line_id, line_tokens
+from linkstats.functions.lines import line_id, line_tokens, numeric_key
+from linkstats.functions.records import parse_delimited
 from linkstats.operators import connections as C
+from linkstats.operators.lookalikes import lookalikes
 from linkstats.plans.sql_common import LINE_STATS, NAMES, with_ctes
 from linkstats.sources.tables import read_table
 
@@ -188,3 +190,10 @@ SELECT [{{'connections': connections, 'name': name, 'drivername': '{REPORT_SETTI
           'jobname': '{REPORT_SETTINGS[1]}', 'jobidentifier': '{REPORT_SETTINGS[2]}',
           'schemaname': '{REPORT_SETTINGS[3]}'}}] AS outputdata
 FROM best"""
+
+
+def hero_name_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heroes probably listed under two ids: equal names, and names that differ by a few characters."""
+    record = parse_delimited("value", "id STRING, name STRING", " ")
+    names = read_table(spark, tables_dir, "name_lines").select(record.alias("r"))
+    return lookalikes(names.select(numeric_key("r.id").alias("id"), "r.name"))
