@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm.rows import kept, only
+from linkstats.llm.rows import kept, only, release_memory
 from linkstats.sources.tables import read_table
 
 #: The split pattern published with the vocabulary, with white space as Unicode defines it.
@@ -152,7 +152,9 @@ def encode_texts(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     @F.pandas_udf("array<int>")
     def ids_of(texts: pd.Series) -> pd.Series:
         pairs = kept(BytePairs, vocabulary)
-        return pd.Series([np.frombuffer(pairs.encode(t or ""), "<i4") for t in texts], dtype=object)
+        ids = pd.Series([np.frombuffer(pairs.encode(t or ""), "<i4") for t in texts], dtype=object)
+        release_memory()
+        return ids
 
     return documents.withColumn("ids", ids_of(F.col("text").cast("string")))
 
