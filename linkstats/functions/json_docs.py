@@ -63,9 +63,14 @@ def strict_object_check(text: Column, fields: list[str]) -> Column:
     return F.coalesce(keys_match & all_strings, F.lit(False))
 
 
-def strict_decode(text: Column, fields: list[str]) -> Column:
-    """Struct of ``is_valid`` and the string fields; the fields are null unless valid."""
+def strict_decode(text: Column, fields: list[str], fail_fast: bool = False) -> Column:
+    """Struct of ``is_valid`` and the string fields; the fields are null unless valid.
+
+    With ``fail_fast`` the first invalid object fails the job instead. The error names the
+    fields, not the text, which may be personal."""
     ok = strict_object_check(text, fields)
+    if fail_fast:
+        ok = F.when(ok, True).otherwise(F.raise_error(f"a JSON object is not exactly {', '.join(fields)}, in that order and all strings").cast("boolean"))
     parsed = F.from_json(text, ", ".join(f"{f} STRING" for f in fields))
     return F.struct(
         ok.alias("is_valid"), *[F.when(ok, parsed.getField(f)).alias(f) for f in fields]

@@ -400,7 +400,7 @@ def distance_distribution(und: DataFrame, lg_k: int = 12) -> DataFrame:
     Every node has a HyperLogLog sketch of the nodes within the current distance, and a
     round merges the sketches of its neighbours into it. One sketch moves per edge and
     round; only one total per round reaches the driver. ``lg_k`` sets the relative error,
-    about 1.04 / sqrt(2 ** lg_k); the first row is exact."""
+    about 1.04 / sqrt(2 ** lg_k); the first row is exact, and no row is below the one before."""
     spark = und.sparkSession
     links = _Edges(both_directions(und))
     rounds = _Rounds(spark, "distances")
@@ -413,5 +413,5 @@ def distance_distribution(und: DataFrame, lg_k: int = 12) -> DataFrame:
         if total <= reached:
             break
         reached = total
-        within.append((len(within) + 1, (total - nodes) // 2 if within else links.table.count() // 2))
+        within.append((len(within) + 1, max((total - nodes) // 2, within[-1][1]) if within else links.table.count() // 2))
     return spark.createDataFrame(within, "hops int, pairs_within bigint")

@@ -144,3 +144,15 @@ def test_manifest_inputs_strict(spark, folder):
                   and all(isinstance(v, str) for _, v in el))
             want.append((name, pos, ok, el[0][1] if ok else None, el[1][1] if ok else None))
     assert got == sorted(want, key=repr)
+
+
+def test_strict_decode_can_fail_fast(spark):
+    from pyspark.sql import functions as F
+
+    from linkstats.functions.json_docs import strict_decode
+
+    df = spark.createDataFrame([('{"a":"x"}',), ('{"a":1}',)], "t string")
+    decoded = df.select(strict_decode(F.col("t"), ["a"], fail_fast=True).alias("d"))
+    assert decoded.limit(1).first().d.a == "x"
+    with pytest.raises(Exception, match="not exactly a"):
+        decoded.collect()
