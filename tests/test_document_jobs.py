@@ -151,8 +151,7 @@ def test_strict_decode_can_fail_fast(spark):
 
     from linkstats.functions.json_docs import strict_decode
 
-    df = spark.createDataFrame([('{"a":"x"}',), ('{"a":1}',)], "t string")
-    decoded = df.select(strict_decode(F.col("t"), ["a"], fail_fast=True).alias("d"))
-    assert decoded.limit(1).first().d.a == "x"
+    decoded = lambda *texts: spark.createDataFrame([(t,) for t in texts], "t string").select(strict_decode(F.col("t"), ["a"], fail_fast=True).alias("d"))
+    assert decoded('{"a":"x"}').first().d.a == "x"
     with pytest.raises(Exception, match="not exactly a"):
-        decoded.collect()
+        decoded('{"a":"x"}', '{"a":1}').collect()
