@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm.rows import kept, only, release_memory
+from linkstats.llm.rows import kept, only
 from linkstats.sources.tables import read_table
 
 #: The split pattern published with the vocabulary, with white space as Unicode defines it.
@@ -149,12 +150,14 @@ def encode_texts(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     """The documents with ``ids``, the token ids of the whole ``text`` as an array; a null
     text has none. ``ids`` replaces a column of that name; all other columns are kept."""
 
-    @F.pandas_udf("array<int>")
-    def ids_of(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def ids_of(texts: pa.Array) -> pa.Array:
+        """One buffer for the ids of all texts, which are taken up one at a time."""
         pairs = kept(BytePairs, vocabulary)
-        ids = pd.Series([np.frombuffer(pairs.encode(t or ""), "<i4") for t in texts], dtype=object)
-        release_memory()
-        return ids
+        encoded = [pairs.encode(text.as_py() or "") for text in texts]
+        ends = np.cumsum([0, *map(len, encoded)]) // 4
+        ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(encoded))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
     return documents.withColumn("ids", ids_of(F.col("text").cast("string")))
 
