@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkstats.operators import graph as G
 from linkstats.operators.backbone import spanning_forest
 from linkstats.operators.betweenness import betweenness
+from linkstats.operators.mutual_reach import mutual_groups
 from linkstats.plans.sql_common import EDGES, with_ctes
 from linkstats.sources.tables import read_table
 
@@ -195,3 +196,10 @@ def strongest_backbone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fewest, strongest pairs that still connect all heroes; a pair weighs as much as the
     times one of its heroes is listed under the other."""
     return spanning_forest(G.pair_weights(_lines(spark, tables_dir)))
+
+
+def mutual_reach_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heroes that lead to each other both ways when listings are followed from the first hero of
+    a line to the others."""
+    tokens = G.parsed_tokens(_lines(spark, tables_dir))
+    return mutual_groups(G.directed_of(tokens), G.nodes_of(tokens))

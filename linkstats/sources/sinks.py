@@ -114,8 +114,9 @@ def newest_complete(spark: SparkSession, root: str, name: str, below: int | None
     return next(done, None)
 
 
-def replace_table(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version of the table in the folder ``root`` and return it.
+def replace_table(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` in format ``fmt`` as the next version of the table in the folder ``root`` and
+    return it.
 
     Readers of :func:`current_table` see the new version once it is complete, and the old
     one until then. Earlier versions stay; whoever owns the folder decides how long."""
@@ -124,10 +125,15 @@ def replace_table(df: DataFrame, root: str) -> DataFrame:
     version = 0 if newest is None else newest + 1
     while path_exists(spark, f"{root}/version={version}"):  # left by a run that was stopped
         version += 1
-    df.write.parquet(f"{root}/version={version}")
-    return current_table(spark, root)
+    df.write.format(fmt).save(f"{root}/version={version}")
+    return current_table(spark, root, fmt)
 
 
-def current_table(spark: SparkSession, root: str) -> DataFrame:
+def newest_version(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete version."""
+    return f"{root}/version={newest_complete(spark, root, 'version')}"
+
+
+def current_table(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The newest complete version of a table written by :func:`replace_table`."""
-    return spark.read.parquet(f"{root}/version={newest_complete(spark, root, 'version')}")
+    return spark.read.format(fmt).load(newest_version(spark, root))
