@@ -8,6 +8,8 @@ map side, so a hot key sends one sketch per task, never its rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,16 @@ def approx_percentiles(df: DataFrame, value: str, percents: list[int],
     return summary.select(F.inline(pairs)).select(F.col("p").cast("int"), F.col("value").cast("bigint"))
 
 
-def heavy_hitters(items: DataFrame, item: str, support: float) -> DataFrame:
-    """Items whose frequency is at least ``support`` of all items, with their counts.
+def heavy_hitters(items: DataFrame, item: str, support: float, error: float = 0.0001) -> DataFrame:
+    """Items whose estimated frequency is at least ``support`` of all items, with the estimate,
+    which is never below the true frequency and above it by at most ``error`` of all items.
 
-    The per-item counts are combined on the map side before the shuffle, so memory per
-    task is bounded by the distinct items it sees, and the total is the sum of the same
-    counts, whose shuffle Spark reuses, so the items are read once.
-    Counts are exact, so every item at or above the threshold is reported with its true
-    frequency and nothing below it is.
-    """
-    counts = items.groupBy(item).agg(F.count(F.lit(1)).alias("estimate"))
-    total = counts.select(F.sum("estimate")).scalar()
-    return counts.where(F.col("estimate") >= F.lit(support) * total)
+    One pass fills a sketch of bounded size in every task, however many distinct items there
+    are. A sketch with room for m items is off by at most 3.5 / m of them, and Spark fills
+    three quarters of the room."""
+    if not 0 < error < support:
+        raise ValueError("the error must be smaller than the support")
+    tracked, most = math.ceil(0.75 * 3.5 / error), math.ceil(1 / (support - error))
+    top = F.expr(f"approx_top_k(`{item}`, {min(most, tracked)}, {tracked})")
+    found = items.agg(top.alias("top"), F.count(item).alias("total")).select("total", F.inline("top").alias(item, "estimate"))
+    return found.where(F.col("estimate") >= F.lit(support) * F.col("total")).select(item, "estimate")

@@ -1,8 +1,11 @@
 import math
 import os
+import random
+from collections import Counter
 
 import pytest
 
+from linkstats.operators.sketches import heavy_hitters
 from linkstats.plans import approx_jobs as J
 from linkstats.plans import connection_jobs, document_jobs, graph_jobs
 from tests.compare import duck
@@ -66,3 +69,15 @@ def test_users_per_city_within_bounds(spark, folder):
     est = {r.city: r.estimate for r in J.approx_users_per_city(spark, tables).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[c] - exact[c]) <= max(2, 0.05 * exact[c]) for c in exact)
+
+
+def test_heavy_items_among_many(spark):
+    """Far more distinct items than the sketch has room for."""
+    draw = random.Random(4)
+    items = [draw.randrange(8) if draw.random() < 0.4 else draw.randrange(100, 40000) for _ in range(60000)]
+    counts, error = Counter(items), 0.01
+    df = spark.createDataFrame([(i,) for i in items], "id long").repartition(6)
+    found = {r.id: r.estimate for r in heavy_hitters(df, "id", 0.03, error).collect()}
+    assert set(found) == set(range(8))
+    assert all(counts[i] <= n <= counts[i] + error * len(items) for i, n in found.items())
+    assert heavy_hitters(df.limit(0), "id", 0.03).count() == 0
