@@ -7,11 +7,10 @@ hashes are the same on every machine and in every run."""
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 
-from linkstats.llm.rows import release_memory
+from linkstats.llm.rows import kept, release_memory
 
 WIDTH = 5
 CHARS_AT_ONCE = 1 << 19
@@ -27,31 +26,35 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def character_keys() -> np.ndarray:
-    """A random key for each letter and digit, the same for both cases; 0 for the rest."""
-    folded = np.zeros(0x110000, np.uint64)
-    for code in range(LAST_LETTER):
-        if chr(code).isalnum():
-            folded[code] = ord(chr(code).lower()[0]) + 1
-    return np.where(folded > 0, mixed(folded * BASE) | np.uint64(1), np.uint64(0))
+class HashTables:
+    """What all texts are hashed with: ``characters``, a random key for each letter and digit, the
+    same for both cases, and 0 for the rest; and the powers of the base and of its inverse."""
 
+    def __init__(self) -> None:
+        folded = np.zeros(0x110000, np.uint64)
+        for code in range(LAST_LETTER):
+            if chr(code).isalnum():
+                folded[code] = ord(chr(code).lower()[0]) + 1
+        self.characters = np.where(folded > 0, mixed(folded * BASE) | np.uint64(1), np.uint64(0))
+        self.longest: dict[np.uint64, np.ndarray] = {}
 
-@lru_cache(maxsize=4)
-def powers(base: int, size: int) -> np.ndarray:
-    return np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(size - 1, base, np.uint64))))
+    def powers(self, base: np.uint64, size: int) -> np.ndarray:
+        """At least ``size`` powers; only the longest row of each base is held."""
+        if size > len(self.longest.get(base, ())):
+            self.longest[base] = np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(size - 1, base, np.uint64))))
+        return self.longest[base]
 
 
 def word_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all words, text after text, and where each text's words start."""
-    joined = "\n".join(t or "" for t in texts)
-    chars = np.concatenate((character_keys()[np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")], np.zeros(1, np.uint64)))
+    joined, tables = "\n".join(t or "" for t in texts), kept(HashTables)
+    chars = np.concatenate((tables.characters[np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")], np.zeros(1, np.uint64)))
     inside = chars != 0
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     begin, end = edges[::2], edges[1::2]
     size = 1 << max(20, int(len(chars)).bit_length())
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(chars * powers(int(BASE), size)[: len(chars)])))
-    keys = mixed((sums[end] - sums[begin]) * powers(int(UNDO), size)[begin])
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(chars * tables.powers(BASE, size)[: len(chars)])))
+    keys = mixed((sums[end] - sums[begin]) * tables.powers(UNDO, size)[begin])
     places = np.cumsum([0, *(len(t or "") + 1 for t in texts)])
     return keys, np.searchsorted(begin, places)
 
