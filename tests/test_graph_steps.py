@@ -22,6 +22,12 @@ def lines(spark):
     return spark.createDataFrame([("1 2 3 4",), ("2 1 3",), ("2 1 3",), ("7",), ("5 6 5",)], "value string")
 
 
+def test_neighbours_are_dealt_by_pair(lines):
+    degree = G.distinct_neighbor_degree(lines)
+    assert dealt_whole(ran(degree))
+    assert {tuple(r) for r in degree.collect()} == {(1, 3, 1), (2, 2, 2), (7, 0, 1), (5, 1, 1)}
+
+
 def test_node_tables_of_triangles_are_not_broadcast(lines):
     found = G.clustering_coefficient(G.undirected_edges(lines), G.graph_nodes(lines))
     assert not [step for step in ran(found) if "Broadcast" in step]
