@@ -32,3 +32,9 @@ def test_node_tables_of_triangles_are_not_broadcast(lines):
     found = G.clustering_coefficient(G.undirected_edges(lines), G.graph_nodes(lines))
     assert not [step for step in ran(found) if "Broadcast" in step]
     assert {r.id: r.triangles for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0, 6: 0, 7: 0}
+
+
+def test_undirected_pairs_are_dealt_by_pair(lines):
+    pairs = G.undirected_edges(lines)
+    assert dealt_whole(ran(pairs))
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2), (1, 3), (1, 4), (2, 3), (5, 6)]
