@@ -38,3 +38,9 @@ def test_undirected_pairs_are_dealt_by_pair(lines):
     pairs = G.undirected_edges(lines)
     assert dealt_whole(ran(pairs))
     assert sorted(map(tuple, pairs.collect())) == [(1, 2), (1, 3), (1, 4), (2, 3), (5, 6)]
+
+
+def test_hops_to_one_node_from_pairs_dealt_whole(lines):
+    adjacency = G.both_directions(G.undirected_edges(lines))
+    assert dealt_whole(ran(adjacency))
+    assert {r.id: r.hops for r in G.bfs_hops(adjacency, 4, stop_at=3).collect()} == {4: 0, 1: 1, 2: 2, 3: 2}
