@@ -1,11 +1,11 @@
 import os
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import functions as F
 
-from linkstats.operators.lookalikes import lookalikes
+from linkstats.operators.lookalikes import lookalikes, places, segments
 from linkstats.plans.connection_jobs import hero_name_lookalikes, hero_name_parse
 from tests.conftest import data_root
 
@@ -54,3 +54,11 @@ def test_given_names_against_all_pairs(spark):
                 if a.name <= b.name and len({*a.ids, *b.ids}) > 1 and 10 * abs(len(a.name) - len(b.name)) <= max(len(a.name), len(b.name))
                 and len(set(a.name) ^ set(b.name)) < 7 and 10 * (d := edits(a.name, b.name)) <= max(len(a.name), len(b.name))}
     assert expected and {tuple(r) for r in hero_name_lookalikes(spark, tables).where(near_c).collect()} == expected
+
+
+def test_names_of_common_words_seldom_meet(spark):
+    words = ["STORM", "WARDEN", "GOLDEN", "RAIDER", "SILVER", "FALCON"]
+    names = [(" ".join(p),) for p in permutations(words, 4)]  # made up for the test
+    marked = spark.createDataFrame(names, "name string").withColumn("letters", F.lit(0).cast("bigint"))
+    met = segments(marked, 10).join(places(marked, 10).withColumnRenamed("name", "other"), ["size", "segment", "text"])
+    assert met.where("name <> other").count() < len(names) ** 2 / 10
