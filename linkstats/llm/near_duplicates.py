@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,8 +28,7 @@ from linkstats.operators.graph import connected_components
 from linkstats.sources.tables import read_table
 
 BANDS, ROWS = 18, 4
-COMMON_SHARE = 0.01
-SHINGLES_AT_ONCE = 1_000_000
+PORTION_CHARS = 1 << 22
 BROADCAST_IDS = 2_000_000
 BLOCK = 512
 COLUMNS_AT_ONCE = 8192
@@ -55,65 +53,51 @@ def text_sets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.nda
         yield first, keys, starts
 
 
-def common_shingles(texts: DataFrame, share: float = COMMON_SHARE) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles in about ``share`` of all documents or more, and their share, from one
-    pass over all texts.
-
-    Documents are counted in portions, and a portion reports the shingles that reach half
-    the share within it. What portions leave out is below half the share in total, so no
-    shingle above ``share`` is missed and each count is that exact. The result holds at most
-    2 / ``share`` times the shingles of an average document, however large the corpus."""
-
-    def portion_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size, texts = [], 0, 0
-
-        def counted() -> pd.DataFrame:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= share * texts / 2
-            return pd.DataFrame({"shingle": np.append(keys[often].view(np.int64), 0), "documents": np.append(counts[often], 0), "texts": np.append(np.zeros(often.sum(), np.int64), texts)})
-
-        for batch in batches:
-            for _, keys, starts in text_sets(batch["text"].tolist()):
-                held.append(keys)
-                size, texts = size + len(keys), texts + len(starts) - 1
-                if size > SHINGLES_AT_ONCE:
-                    yield counted()
-                    held, size, texts = [], 0, 0
-        if held:
-            yield counted()
-
-    counts = texts.select("text").mapInPandas(portion_counts, "shingle long, documents long, texts long")
-    counts = written(counts.groupBy("shingle").agg(F.sum("documents").alias("documents"), F.sum("texts").alias("texts")), "shingle-counts")
-    total = counts.agg(F.sum("texts")).first()[0] or 0
-    found = counts.where((F.col("documents") > 0) & (F.col("documents") >= share * total / 2)).toPandas().sort_values("shingle")
-    keys = found["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], found["documents"].to_numpy(float)[order] / max(total, 1)
-
-
-@dataclass
-class Rarity:
-    """Weights shingles by their document frequency: 1 for those in every document, 2 for
-    those in less than ``share`` of them, and in between by the logarithm. The narrow range
-    keeps a group of near copies together even where it makes up much of the corpus."""
-
-    keys: np.ndarray
-    shares: np.ndarray
-    share: float = COMMON_SHARE
-
-    def __post_init__(self) -> None:
-        self.known = np.zeros(1 << 20, bool)
-        self.known[self.keys & np.uint64((1 << 20) - 1)] = True
-
-    def weights(self, keys: np.ndarray) -> np.ndarray:
-        rare = np.full(len(keys), 2.0, np.float32)
-        maybe = np.flatnonzero(self.known[keys & np.uint64((1 << 20) - 1)])
-        if len(maybe):
-            at = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
-            hit = self.keys[at] == keys[maybe]
-            often = np.clip(self.shares[at[hit]], self.share, 1)
-            rare[maybe[hit]] = 1 + np.log(often) / math.log(self.share)
-        return rare
+def distinct_keys(sets: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of all sets in rising order, by 48 bits of their keys, and how many sets hold each."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(keys >> np.uint64(16) for _, keys, _ in sets)]), return_counts=True)
+
+
+def document_counts(placed: DataFrame, parts: int) -> DataFrame:
+    """In how many documents each shingle occurs: for every portion and each of ``parts`` ranges of
+    keys, the counts of the portion's distinct shingles, in the order of their keys.
+
+    Each portion sends its distinct shingles once, by range, so that a range is counted by one
+    task however often a shingle occurs, and only counts return."""
+
+    def by_range(key: tuple, portion: pd.DataFrame) -> pd.DataFrame:
+        keys, counts = distinct_keys(list(text_sets(portion["text"].tolist())))
+        ends = np.append(np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 48) // parts)), len(keys))
+        rows = [(key[0], i, packed_keys(keys[a:b]), counts[a:b].astype("<u4").tobytes()) for i, (a, b) in enumerate(zip([0, *ends], ends, strict=False)) if a < b]
+        return pd.DataFrame(rows, columns=["portion", "range", "keys", "counts"])
+
+    def added(rows: pd.DataFrame) -> pd.DataFrame:
+        places = np.unique(np.concatenate([unpacked_keys(keys) for keys in rows["keys"]]), return_inverse=True)[1]
+        counts = np.bincount(places, weights=np.frombuffer(b"".join(rows["counts"]), "<u4"))[places].astype("<u4")
+        ends = np.cumsum(rows["counts"].str.len() // 4)
+        return rows[["portion", "range"]].assign(counts=[part.tobytes() for part in np.split(counts, ends[:-1])])
+
+    sent = placed.groupBy("portion").applyInPandas(by_range, "portion long, range long, keys binary, counts binary")
+    return sent.groupBy("range").applyInPandas(added, "portion long, range long, counts binary")
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """48-bit keys as bytes, highest bytes first for all of them: in rising order those repeat and compress."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T[2:].tobytes()
+
+
+def unpacked_keys(packed: bytes) -> np.ndarray:
+    keys = np.zeros((len(packed) // 6, 8), np.uint8)
+    keys[:, 2:] = np.frombuffer(packed, np.uint8).reshape(6, -1).T
+    return keys.view(">u8")[:, 0].astype(np.uint64)
+
+
+def rarity(counts: np.ndarray, documents: int) -> np.ndarray:
+    """The weight of shingles that occur in so many of all documents: their inverse document
+    frequency, as a logarithm to the base of all documents, plus 1. It falls from 2 for those in a
+    single document to 1 for those in every one. The narrow range keeps a group of near copies
+    together even where it makes up much of the corpus."""
+    return (2 - np.log(counts) / math.log(max(documents, 2))).astype(np.float32)
 
 
 random = np.random.Generator(np.random.PCG64(20))
@@ -147,41 +131,34 @@ def band_keys(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.n
     return found.view(np.int64)
 
 
-def sketches(documents: DataFrame, rarity: Rarity) -> DataFrame:
-    """doc_id, a 128-bit print of the document's set (null without words) and its band keys."""
-    shared = documents.sparkSession.sparkContext.broadcast(rarity)
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for first, keys, starts in text_sets(batch["text"].tolist()):
-                size = np.diff(starts)
-                full = np.flatnonzero(size)
-                prints, bands = np.full((2, len(size)), None, object), np.full(len(size), None, object)
-                if len(full):
-                    begins = starts[:-1][full]
-                    for side, part in enumerate((keys, mixed(keys ^ SEEDS[0]))):
-                        prints[side, full] = np.add.reduceat(part, begins).view(np.int64)
-                    bands[full] = list(band_keys(keys, shared.value.weights(keys), np.append(begins, len(keys))))
-                yield pd.DataFrame({"doc_id": ids[first : first + len(size)], "print_a": prints[0], "print_b": prints[1], "bands": bands})
-
-    return documents.mapInPandas(rows, "doc_id long, print_a long, print_b long, bands array<long>")
-
-
-def packed_sets(documents: DataFrame, rarity: Rarity) -> DataFrame:
-    """doc_id and its weighted set as bytes: 32 bits of each shingle's key in rising order,
-    then the weights as 32-bit floats."""
-    shared = documents.sparkSession.sparkContext.broadcast(rarity)
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for first, keys, starts in text_sets(batch["text"].tolist()):
-                short, weights = (keys >> np.uint64(32)).astype("<u4"), shared.value.weights(keys).astype("<f4")
-                packed = [short[a:b].tobytes() + weights[a:b].tobytes() for a, b in zip(starts, starts[1:], strict=False)]
-                yield pd.DataFrame({"doc_id": ids[first : first + len(packed)], "items": packed})
-
-    return documents.mapInPandas(rows, "doc_id long, items binary")
+def sketches(documents: DataFrame) -> DataFrame:
+    """doc_id, a 128-bit print of the document's set (null without words), its band keys, and its
+    weighted set as bytes: 32 bits of each shingle's key in rising order, then the weights as
+    32-bit floats."""
+    total, size = documents.agg(F.count("*"), F.sum(F.length("text"))).first()
+    parts = 1 + (size or 0) // PORTION_CHARS
+    placed = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("portion"), "doc_id", "text")
+
+    def rows(portion: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        ids, sets, found = portion["doc_id"].to_numpy(), list(text_sets(portion["text"].tolist())), []
+        known = distinct_keys(sets)[0]
+        rare = rarity(np.frombuffer(b"".join(counted.sort_values("range")["counts"]), "<u4"), total)
+        for first, keys, starts in sets:
+            size = np.diff(starts)
+            full = np.flatnonzero(size)
+            prints, bands, items = np.full((2, len(size)), None, object), np.full(len(size), None, object), np.full(len(size), None, object)
+            if len(full):
+                begins, weights = starts[:-1][full], rare[np.searchsorted(known, keys >> np.uint64(16))]
+                for side, part in enumerate((keys, mixed(keys ^ SEEDS[0]))):
+                    prints[side, full] = np.add.reduceat(part, begins).view(np.int64)
+                bands[full] = list(band_keys(keys, weights, np.append(begins, len(keys))))
+                short, weights = (keys >> np.uint64(32)).astype("<u4"), weights.astype("<f4")
+                items[full] = [short[a:b].tobytes() + weights[a:b].tobytes() for a, b in zip(begins, begins + size[full], strict=True)]
+            found.append(pd.DataFrame({"doc_id": ids[first : first + len(size)], "print_a": prints[0], "print_b": prints[1], "bands": bands, "items": items}))
+        return pd.concat(found)
+
+    pairs = placed.groupBy("portion").cogroup(document_counts(placed, parts).groupBy("portion"))
+    return pairs.applyInPandas(rows, "doc_id long, print_a long, print_b long, bands array<long>, items binary")
 
 
 def unpacked(items: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -189,11 +166,13 @@ def unpacked(items: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def weighted_jaccard(a: bytes, b: bytes) -> float:
-    """The weight of what two sets share over the weight of what either holds."""
+    """The weight of what two sets share over the weight of what either holds, or the same by
+    number where that is more: what a large group of near copies shares weighs little, but they are copies."""
     (keys_a, weights_a), (keys_b, weights_b) = unpacked(a), unpacked(b)
     at = np.intersect1d(keys_a, keys_b, return_indices=True)[1]
     shared = weights_a[at].sum(dtype=float)
-    return float(shared / max(weights_a.sum(dtype=float) + weights_b.sum(dtype=float) - shared, 1e-9))
+    weighted = shared / max(weights_a.sum(dtype=float) + weights_b.sum(dtype=float) - shared, 1e-9)
+    return float(max(weighted, len(at) / max(len(keys_a) + len(keys_b) - len(at), 1)))
 
 
 @F.pandas_udf(DoubleType())
@@ -202,25 +181,27 @@ def set_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def similarities(sets: list[bytes]) -> np.ndarray:
-    """The weighted Jaccard similarity of every pair, from products of dense slices of the
-    sets' element matrix. Elements of a single set enter only the totals."""
+    """The similarity of every pair, as ``weighted_jaccard`` has it, from products of dense slices
+    of the sets' element matrix. Elements of a single set enter only the totals."""
     parts = [unpacked(items) for items in sets]
     keys, weights = (np.concatenate([part[side] for part in parts]) for side in (0, 1))
     owner = np.repeat(np.arange(len(sets)), [len(part[0]) for part in parts])
-    totals = np.bincount(owner, weights=weights, minlength=len(sets))
+    totals, sizes = np.bincount(owner, weights=weights, minlength=len(sets)), np.bincount(owner, minlength=len(sets))
     _, column, counts = np.unique(keys, return_inverse=True, return_counts=True)
     rank = np.cumsum(counts > 1) - 1
     common = counts[column] > 1
     owner, column, root = owner[common], rank[column[common]], np.sqrt(weights[common])
     order = np.argsort(column, kind="stable")
     owner, column, root = owner[order], column[order], root[order]
-    shared = np.zeros((len(sets), len(sets)))
+    shared, number = np.zeros((2, len(sets), len(sets)))
     for low in range(0, int(rank[-1]) + 1, COLUMNS_AT_ONCE):
         span = slice(*np.searchsorted(column, (low, low + COLUMNS_AT_ONCE)))
         dense = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
         dense[owner[span], column[span] - low] = root[span]
         shared += dense @ dense.T
-    return shared / np.maximum(totals[:, None] + totals - shared, 1e-9)
+        np.sign(dense, out=dense)
+        number += dense @ dense.T
+    return np.maximum(shared / np.maximum(totals[:, None] + totals - shared, 1e-9), number / np.maximum(sizes[:, None] + sizes - number, 1))
 
 
 def leader_links(members: DataFrame, items: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -276,16 +257,15 @@ def unsettled(members: DataFrame) -> DataFrame:
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id and class_id of every document: the smallest doc_id of the documents linked to
-    it, directly or through others, by a weighted Jaccard similarity of at least
-    ``threshold`` over shingles of five words.
+    it, directly or through others, by a Jaccard similarity of at least ``threshold``, weighted
+    or plain, over shingles of five words.
 
     Case, punctuation and white space do not count. A document without words, and one like
     no other, is a class of its own. Repeated rows give repeated results; rows without an id
-    are left out; further columns are ignored. Two documents at the threshold itself share a
-    bucket with a chance of over 0.9998."""
+    are left out; further columns are ignored. Two documents whose weighted similarity is at the
+    threshold itself share a bucket with a chance of over 0.9998; where only the plain one is, over 0.98."""
     documents = only(documents, doc_id="long", text="string").where("doc_id is not null")
-    rarity = Rarity(*common_shingles(documents))
-    sketched = written(sketches(documents, rarity), "sketches")
+    sketched = written(sketches(documents), "sketches")
     prints = ["print_a", "print_b"]
     equal = written(sketched.where("print_a is not null").groupBy(*prints).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "equal-sets")
     members = equal.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("bucket"))
@@ -298,8 +278,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     if not members.isEmpty():
         wanted = written(members.select("doc_id").distinct(), "compared")
         few = wanted.count() <= BROADCAST_IDS
-        texts = documents.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
-        items = written(packed_sets(texts, rarity), "weighted-sets")
+        items = sketched.select("doc_id", "items").where("items is not null").join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+        items = written(items, "weighted-sets")
         links, leading = leader_links(members, items, threshold)
         known = first_classes(links)
         rest = members.join(leading.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_anti")

@@ -46,6 +46,24 @@ def test_classes_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_weights_follow_the_exact_document_frequency(spark):
+    draw = random.Random(9)
+    shared = [" ".join(words(draw, 5)) for _ in range(3)]  # each is one shingle: in 1, 2 and 4 of 400 documents
+    texts = [shared[0], *[shared[1]] * 2, *[shared[2]] * 4, *(" ".join(words(draw, 40)) for _ in range(393))]
+    found = near_duplicates.sketches(documents(spark, texts)).where("doc_id < 7").orderBy("doc_id").collect()
+    weights = [near_duplicates.unpacked(row["items"])[1].tolist() for row in found]
+    assert np.allclose(weights, [[2 - np.log(n) / np.log(400)] for n in (1, 2, 2, 4, 4, 4, 4)])
+
+
+def test_document_counts_cover_all_portions(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PORTION_CHARS", 500)
+    texts = [f"a b c d e f{i % 7}" for i in range(300)] + [None, ""]
+    found = near_duplicates.sketches(documents(spark, texts)).orderBy("doc_id").collect()
+    counts = lambda i: sorted((300, len(range(i % 7, 300, 7))))
+    assert all(np.allclose(sorted(near_duplicates.unpacked(found[i]["items"])[1]), sorted(2 - np.log(counts(i)) / np.log(302))) for i in range(300))
+    assert len(found) == 302 and found[300]["items"] is found[301]["items"] is None
+
+
 def test_block_similarities_equal_pairwise_ones():
     draw = np.random.default_rng(4)
     pack = lambda keys: keys.astype("<u4").tobytes() + (1 + keys % 3 / 2).astype("<f4").tobytes()
