@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkstats.functions.records import PERSON_SCHEMA
+from linkstats.sources import sinks
 from linkstats.sources.csv_files import parse_csv_lines, read_csv_files
 from linkstats.sources.jdbc import Connection, SchemaNameError, render_query
 from linkstats.sources.manifests import read_manifests
-from linkstats.sources.sinks import append_table, publish_once
+from linkstats.sources.sinks import append_table, publish_many, publish_once
 from linkstats.sources.tables import read_table
 
 
@@ -69,6 +70,17 @@ def test_publish_once(spark, scratch):
     assert os.listdir(scratch) == ["r.json"] or sorted(os.listdir(scratch)) == [".r.json.crc", "r.json"]
 
 
+def test_publish_many_looks_up_the_file_system_once(spark, scratch, monkeypatch):
+    lookups, original = [], sinks._hadoop_fs
+    monkeypatch.setattr(sinks, "_hadoop_fs", lambda *args: lookups.append(args) or original(*args))
+    rows = spark.createDataFrame([(f"k {i}", i) for i in range(40)], "key string, v int")
+    targets = {f"k {i}": f"{scratch}/out{i}/r.json" for i in range(1, 40)}
+    assert sorted(publish_many(rows, "key", targets, scratch)) == sorted(targets)
+    assert len(lookups) < 5
+    assert all(json.load(open(targets[f"k {i}"])) == {"v": i} for i in range(1, 40)) and not os.path.exists(f"{scratch}/out0")
+    assert publish_many(rows, "key", targets, scratch) == [] and not glob.glob(f"{scratch}/_staging*")
+
+
 def test_schema_name_templating():
     q = "SELECT launch_date, COUNT(*) AS n FROM SCHEMA_NAME.LAUNCHES GROUP BY launch_date"
     assert render_query(q, "DEMO") == q.replace("SCHEMA_NAME", "DEMO")
